@@ -60,13 +60,18 @@ def train_label_model(train: DataFrame, label: str = "label", positive: str = "n
     tok = RegexTokenizer(inputCol="_text", outputCol="_toks", pattern=" ", toLowercase=False)
     tf = HashingTF(inputCol="_toks", outputCol="_features", numFeatures=1 << 18, binary=True)
     lr = LogisticRegression(labelCol="_y", featuresCol="_features", predictionCol="_pred",
-                            probabilityCol="_prob", rawPredictionCol="_raw", maxIter=200)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.003, 0.01, 0.03, 0.1]).build()
+                            probabilityCol="_prob", rawPredictionCol="_raw", maxIter=60, tol=1e-5)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.03, 0.1, 0.3]).build()
     tvs = TrainValidationSplit(
         estimator=Pipeline(stages=[tok, tf, lr]), estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(labelCol="_y", predictionCol="_pred", metricName="accuracy"),
-        trainRatio=0.75, seed=seed)
-    return tvs.fit(data).bestModel
+        trainRatio=0.75, seed=seed, parallelism=4)
+    # The candidate fits share one featurised copy of the training rows.
+    data = data.persist()
+    try:
+        return tvs.fit(data).bestModel
+    finally:
+        data.unpersist()
 
 
 def predict_labels(model, requests: DataFrame, key: str = "event_id", positive: str = "n",
