@@ -1,8 +1,10 @@
 """Text outputs: key/value lines, routed folders and per-field splits.
 
-Every writer takes the target folder and a save mode; routed outputs are ``route=<value>/``
-folders written with dynamic partitioning, one writer per route per task, so a route is never
-funnelled through one task.
+Every writer takes the target folder and a save mode. Routed outputs are ``route=<value>/``
+folders written with dynamic partitioning after a shuffle on the route, so each ordinary route
+is written by one task into one file (the file count stays near the route count instead of
+tasks x routes). Routes holding more than ``rows_per_file`` rows are salted over several tasks,
+so a route carrying a large share of all rows never funnels through one task.
 """
 
 from __future__ import annotations
@@ -43,10 +45,29 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mode: str = "errorifexists") -> None:
-    """Send each record's ``line`` to the folder ``route=<value>`` named by the route column."""
+# A route with more rows than this is spread over several writer tasks, one file per share.
+ROUTE_ROWS_PER_FILE = 2_000_000
+
+
+def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mode: str = "errorifexists",
+                 rows_per_file: int = ROUTE_ROWS_PER_FILE) -> None:
+    """Send each record's ``line`` to the folder ``route=<value>`` named by the route column.
+
+    Route sizes are counted first (a partial aggregate, one row per route). Routes above
+    ``rows_per_file`` get ``ceil(rows / rows_per_file)`` salt values; there are at most
+    ``total rows / rows_per_file`` such routes, so that list is broadcast. The rows are then
+    hash-partitioned on ``(route, salt)`` into ``spark.sql.shuffle.partitions`` writer tasks.
+    """
     r = F.col(route) if isinstance(route, str) else route
-    (df.select(r.cast("string").alias("route"), line.alias("value"))
+    rows = df.select(r.cast("string").alias("route"), line.alias("value"))
+    hot = (rows.groupBy("route").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > rows_per_file)
+           .select("route", F.ceil(F.col("_n") / rows_per_file).cast("int").alias("_ways")))
+    # Null routes join nothing and write to the default partition folder, as before.
+    salted = (rows.join(F.broadcast(hot), "route", "left")
+              .withColumn("_salt", F.floor(F.rand(17) * F.coalesce(F.col("_ways"), F.lit(1)))))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (salted.repartition(n, "route", "_salt").select("route", "value")
      .write.mode(mode).partitionBy("route").text(path))
 
 
