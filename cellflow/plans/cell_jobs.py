@@ -43,23 +43,31 @@ def run_cell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_write_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current product cells as a new named cell table with the ``productinfo`` family; an
+    existing table of that name is refused."""
     name = "product_cells_" + scratch_path(spark, "t").rsplit("-", 1)[-1]
     return write_table(_current(spark, data_dir, "product_cells"), name, ["productinfo"],
                        if_exists="error", path=scratch_path(spark, "product-table"))
 
 
 def run_scan_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current product cell in row, family, qualifier order, numbered from 1 by a distributed global
+    position."""
     cur = _current(spark, data_dir, "product_cells")
     pos = global_positions(cur, ["row_key", "family", "qualifier"], None, "position")
     return pos.select("position", *CELL_COLUMNS)
 
 
 def run_entity_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``info`` cell per non-null attribute (name, level, parent) of each place, keyed by the place id.
+    One ``info`` cell per non-null attribute (name, level, parent) of each place, keyed by the place id."""
     places = read_table(spark, data_dir, "place_nodes")
     return to_cells(places, "id", "info", ["name", "level", "parent_id"], ts=0)
 
 
 def run_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pivot current user cells into one typed row per user; purchase lists in either text encoding become
+    arrays."""
     cur = _current(spark, data_dir, "user_cells")
     return to_rows(cur, {
         "name": ("userinfo", "name", "string"),
@@ -70,6 +78,8 @@ def run_cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ``userinfo`` family as ``row_key<TAB>text`` lines, each cell with the row's running
+    ``qualifier:value`` concatenation."""
     exported = export_family(_current(spark, data_dir, "user_cells"), "userinfo", cumulative=True)
     out = scratch_path(spark, "table-export")
     exported.write.parquet(out + "-rows")
@@ -81,59 +91,75 @@ def run_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- statistics -------------------------------------------------------------------------------
 
 def run_column_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the decimal ``userinfo:age`` values over the whole user table, as a 64-bit integer."""
     return stats.column_sum(_current(spark, data_dir, "user_cells"), "userinfo", "age")
 
 
 def run_bucket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and age sum over the whole key range (of the five-range layout) that holds one given row
+    key."""
     return stats.bucket_stats(_current(spark, data_dir, "user_cells"), STAT_SPLITS, "05123",
                               "userinfo", "age", sum_name="age_sum")
 
 
 def run_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and age sum over every key range touched by a start and an end key, each range counted
+    whole."""
     return stats.range_stats(_current(spark, data_dir, "user_cells"), STAT_SPLITS, "03", "061",
                              "userinfo", "age", sum_name="age_sum")
 
 
 def run_count_by_key_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows having a ``userinfo`` cell, grouped by the first four characters of the row key."""
     return stats.count_by_key_prefix(_cells(spark, data_dir, "user_cells"), "userinfo", 4)
 
 
 def run_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct row keys of the reading table, each with the total number of distinct rows."""
     return stats.row_census(_cells(spark, data_dir, "reading_cells"))
 
 
 def run_region_hotspot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, cells and value bytes per key range of the ten-range user layout, to spot hot ranges."""
     return stats.region_report(_current(spark, data_dir, "user_cells"), DIGIT_SPLITS)
 
 
 # --- filters ----------------------------------------------------------------------------------
 
 def run_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the ``userinfo:name`` and ``userinfo:age`` cells of the user table."""
     return flt.select_columns(_current(spark, data_dir, "user_cells"), ["userinfo:name", "userinfo:age"])
 
 
 def run_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All current cells of a few user row keys; an unknown key yields nothing."""
     return flt.get_rows(_current(spark, data_dir, "user_cells"),
                         ["000000000", "001000000", "012000000", "nosuchkey"])
 
 
 def run_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells whose row key lies in the half-open range ``['010', '020')``."""
     return flt.range_scan(_current(spark, data_dir, "user_cells"), "010", "020")
 
 
 def run_row_key_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells whose row key is bytewise at most ``'005'``."""
     return _current(spark, data_dir, "user_cells").where(flt.row_key_compare("<=", "005"))
 
 
 def run_row_key_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells whose row key contains a match of the regular expression ``.5.0``."""
     return _current(spark, data_dir, "user_cells").where(flt.row_key_regex(".5.0"))
 
 
 def run_row_key_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells whose row key contains ``77``, ignoring case."""
     return _current(spark, data_dir, "user_cells").where(flt.row_key_contains("77"))
 
 
 def run_family_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the user, product and reading tables whose family name sorts below ``user``, tagged with
+    their table."""
     parts = [_current(spark, data_dir, t).where(flt.family_filter("<", "user"))
              .select(F.lit(t).alias("source"), *CELL_COLUMNS)
              for t in ("user_cells", "product_cells", "reading_cells")]
@@ -144,14 +170,17 @@ def run_family_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_qualifier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells whose qualifier is bytewise at most ``name``."""
     return _current(spark, data_dir, "user_cells").where(flt.qualifier_filter("<=", "name"))
 
 
 def run_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells, from any column, whose value contains ``MIRELA`` ignoring case."""
     return _current(spark, data_dir, "user_cells").where(flt.value_contains("MIRELA"))
 
 
 def run_column_value_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole user rows whose ``userinfo:age`` is at least 60 as text; rows without an age pass too."""
     return flt.column_value_filter(_current(spark, data_dir, "user_cells"), "userinfo", "age", ">=", "60")
 
 
@@ -160,20 +189,25 @@ def _three_predicates():
 
 
 def run_filter_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells passing every one of three filters (two key bounds and a qualifier text)."""
     return _current(spark, data_dir, "user_cells").where(flt.filter_all(*_three_predicates()))
 
 
 def run_filter_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells passing at least one of the same three filters."""
     return _current(spark, data_dir, "user_cells").where(flt.filter_any(*_three_predicates()))
 
 
 def run_rows_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole user rows having any cell whose value contains ``mirela``, ignoring case."""
     return flt.rows_by_value(_current(spark, data_dir, "user_cells"), "mirela")
 
 
 # --- layout -----------------------------------------------------------------------------------
 
 def run_partition_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the user cells out in the ten key ranges cut by the split keys 1..9, stored one folder per
+    range."""
     tagged = layout.partition_by_splits(_current(spark, data_dir, "user_cells"), DIGIT_SPLITS)
     out = scratch_path(spark, "user-ranges")
     layout.write_by_ranges(tagged, out)
@@ -182,10 +216,13 @@ def run_partition_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_partition_uniform_hex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign product row keys to 16 ranges cut by evenly spaced split points written as 10-digit hex."""
     keys = _cells(spark, data_dir, "product_cells").select("row_key").distinct()
     return layout.partition_uniform(keys, 0, 1000000000, 16)
 
 
 def run_rekey_rotate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-key product cells by moving each key's last three characters to the front, spreading sequential
+    ids."""
     moved = layout.rekey(_current(spark, data_dir, "product_cells"), "row_key", rotate=3)
     return moved.select("row_key", "source_key", "family", "qualifier", "value", "ts")

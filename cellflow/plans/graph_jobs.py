@@ -25,22 +25,28 @@ def _seed_books() -> F.Column:
 
 
 def run_related_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each seed book, its reader count and every distinct book read by any of its readers."""
     return graph.related_items(_edges(spark, data_dir), _seed_books())
 
 
 def run_co_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each seed reader, their book count, each book they read and every reader of that book."""
     return graph.co_readers(_edges(spark, data_dir), F.col("src").endswith(SEED_READER_SUFFIX))
 
 
 def run_book_co_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each seed book, how many of its readers read each other book (the seed itself included)."""
     return graph.co_occurrence(_edges(spark, data_dir), _seed_books()).select("seed", "item", "count")
 
 
 def run_book_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten books most often co-read with each seed book, the seed left out, ties broken by book id."""
     return graph.recommendations(_edges(spark, data_dir), _seed_books(), 10)
 
 
 def run_build_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reader-book relation both ways as cells, one qualifier per neighbour, read back from
+    storage."""
     cur = current_cells(read_table(spark, data_dir, "reading_cells"))
     fwd, rev = graph.build_adjacency(cur, "book", "user")
     out = scratch_path(spark, "adjacency")
@@ -53,6 +59,7 @@ def run_build_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reader_book_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of readers and books linked by reading, each labelled by its smallest id."""
     labels = graph.connected_components(_edges(spark, data_dir))
     kind = F.when(F.col("id").startswith("r"), "reader").otherwise("book")
     return labels.select("id", kind.alias("kind"), "component")
@@ -87,6 +94,8 @@ def place_hierarchy(places: DataFrame) -> DataFrame:
 
 
 def run_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the place cell layout: a name cell, one cell per ancestor and one per direct child.
+    Build and store the place cell layout: a name cell, one cell per ancestor and one per direct child."""
     cells = place_hierarchy(_places(spark, data_dir))
     out = scratch_path(spark, "place-hierarchy")
     write_cells(cells.withColumn("ts", F.lit(0).cast("bigint")), out)
@@ -94,6 +103,7 @@ def run_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place, the ids and names of all its ancestors and of its direct children."""
     places = _places(spark, data_dir)
     closure = graph.ancestor_closure(places)
     names = places.select(F.col("id").alias("ancestor"), F.col("name").alias("other_name"))
@@ -105,6 +115,7 @@ def run_place_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_place_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth and number of places below each place at any depth, for hierarchy roll-ups."""
     places = _places(spark, data_dir)
     closure = graph.ancestor_closure(places)
     depth = closure.groupBy("id").agg(F.count(F.lit(1)).alias("depth"))

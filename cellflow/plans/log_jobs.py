@@ -43,18 +43,22 @@ def ingest_requests(raw: DataFrame, output: str, quarantine: str) -> int:
 
 
 def run_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw requests, drop redelivered copies, quarantine unusable rows and store the clean
+    requests by day."""
     out = scratch_path(spark, "requests")
     ingest_requests(_log(spark, data_dir), out, out + "-quarantine")
     return spark.read.schema(CLEAN_SCHEMA).parquet(out).select(*CLEAN_SCHEMA.replace(",", "").split()[::2])
 
 
 def run_time_keyed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the request log as cells keyed by time, so that row-key order is time order."""
     out = scratch_path(spark, "request-log")
     write_cells(requests.request_log_cells(_log(spark, data_dir)), out, partition_by_family=False)
     return read_cells(spark, out)
 
 
 def run_log_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All request-log cells in one one-hour window, pruned at the scan and bounded on the time key."""
     raw = _log(spark, data_dir)
     # The time predicate on the raw rows reaches the Parquet scan; the key-range scan on the
     # built cells then states the same bounds on the row key.
@@ -65,20 +69,25 @@ def run_log_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk load request URLs into a cell table under formatted row keys, in parallel, each id written
+    once."""
     return bulk_load(_log(spark, data_dir), scratch_path(spark, "bulk-load"), "event_id", "row %d", "cf", "url")
 
 
 def run_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of values seen for each URL query parameter in requests reviewed as good."""
     return requests.param_profile(_log(spark, data_dir).where(F.col("label") == "w"))
 
 
 def run_screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each query parameter of unreviewed requests by whether its value was seen in good traffic."""
     raw = _log(spark, data_dir)
     profile = requests.param_profile(raw.where(F.col("label") == "w"))
     return requests.screen_requests(raw.where(F.col("label").isNull()), profile)
 
 
 def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the review label from reviewed requests and predict it for held-out reviewed requests."""
     reviewed = requests.dedupe_requests(_log(spark, data_dir).where(F.col("label").isNotNull()))
     held_out = F.col("event_id") % HOLDOUT_MODULUS == 0
     model = labeling.train_label_model(reviewed.where(~held_out))
@@ -92,10 +101,13 @@ def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_approx_distinct_visitors_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct browser cookies per requested domain (HyperLogLog++)."""
     return requests.approx_visitors(_log(spark, data_dir))
 
 
 def run_kv_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write login and cookie as gzip-compressed ``key<TAB>value`` lines with fixed null rules, replacing
+    old output."""
     out = scratch_path(spark, "kv-export")
     text_sinks.write_kv_text(_log(spark, data_dir), out, "login_id", "cookie", compression="gzip",
                              mode="overwrite")

@@ -52,11 +52,14 @@ def _score_average(spark, good, bad, output):
 
 
 def run_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, the integer mean of its scores (truncated toward zero), written as ``name<TAB>average``
+    text."""
     good, bad = records.parse_scores(_lines(spark, data_dir, "score_lines"))
     return _score_average(spark, good, bad, scratch_path(spark, "score-average"))
 
 
 def run_score_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse ``name score`` lines into typed records; lines that do not parse are quarantined."""
     out = scratch_path(spark, "score-records")
     good, bad = records.parse_scores(_lines(spark, data_dir, "score_lines"))
     quarantine(bad, out + "-rejected", "score lines rejected")
@@ -71,11 +74,14 @@ def _score_pairs(spark, data_dir, out):
 
 
 def run_scores_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores of each name in ascending numeric order, from lines holding one or more name-score pairs.
+    All scores of each name in ascending numeric order, from lines holding one or more name-score pairs."""
     pairs = _score_pairs(spark, data_dir, scratch_path(spark, "scores-sorted"))
     return grouping.sort_within_key(pairs, "name", "score")
 
 
 def run_approx_score_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median score per name over all name-score pairs, with a bounded rank error."""
     pairs, _ = records.parse_score_pairs(_lines(spark, data_dir, "score_lines"))
     return grouping.approx_median(pairs, "name", "score")
 
@@ -91,6 +97,7 @@ def numeric_sort_job(spark: SparkSession, inputs: str | Sequence[str], output: s
 
 
 def run_numeric_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All integers of the number files sorted ascending and numbered 1 to n without a single-task sort."""
     out = scratch_path(spark, "numeric-sort")
     values, bad = records.parse_numbers(_lines(spark, data_dir, "number_lines"))
     quarantine(bad, out + "-rejected", "number lines rejected")
@@ -98,6 +105,7 @@ def run_numeric_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_range_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total-order sort over four equal-width value ranges, numbered within each range."""
     values, _ = records.parse_numbers(_lines(spark, data_dir, "number_lines"))
     return grouping.range_rank(values, "value", RANGE_SORT_BUCKETS, RANGE_SORT_MAX)
 
@@ -122,10 +130,13 @@ def _call_reverse_index(spark, lines, output):
 
 
 def run_call_reverse_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each called number, its callers from ``caller callee`` lines; skipped lines are counted."""
     return _call_reverse_index(spark, _lines(spark, data_dir, "call_lines"), scratch_path(spark, "call-index"))
 
 
 def run_split_calls_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each call line unchanged into the output folder named by its first field, then read them back.
+    Write each call line unchanged into the output folder named by its first field, then read them back."""
     out = scratch_path(spark, "calls-by-caller")
     lines = _lines(spark, data_dir, "call_lines")
     text_sinks.split_by_field(lines, out, 0, " ")
@@ -134,6 +145,7 @@ def run_split_calls_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group call lines by caller and order each group's lines by callee as text, stored group by group."""
     calls, _ = records.parse_calls(_lines(spark, data_dir, "call_lines"))
     ordered = grouping.secondary_sort(calls, "caller", "callee", "line")
     out = scratch_path(spark, "secondary-sort")

@@ -22,29 +22,35 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users whose name contains the search text, the names of the products in their purchase lists."""
     return sales.user_products(_users(spark, data_dir), _products(spark, data_dir), USER_NAME_TEXT)
 
 
 def run_user_product_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users matching the name text, one product's name and stored quantity when it is in their list."""
     return sales.user_product_quantity(_users(spark, data_dir), _products(spark, data_dir), USER_NAME_TEXT,
                                        PRODUCT_KEY)
 
 
 def run_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times each product found by the search text appears across all users' purchase lists."""
     rep = sales.product_report(_users(spark, data_dir), _products(spark, data_dir), PRODUCT_TEXT)
     return rep.select("product_key", "sales")
 
 
 def run_product_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the stored quantity list of each product found by the search text."""
     products = _products(spark, data_dir)
     matched = sales.matching_products(products, PRODUCT_TEXT)
     return sales.quantity_per_product(products).join(matched, "product_key", "left_semi")
 
 
 def run_product_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For products found by the search text: sales, stored quantity and their product."""
     rep = sales.product_report(_users(spark, data_dir), _products(spark, data_dir), PRODUCT_TEXT)
     return rep.select("product_key", "sales", "quantity", "total")
 
 
 def run_product_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, stored quantity and their product for every product in the catalogue."""
     return sales.product_report(_users(spark, data_dir), _products(spark, data_dir))

@@ -23,20 +23,24 @@ def _run(start, spark, data_dir, table, name):
 
 
 def run_streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept up to date over document lines arriving as a file stream; restarts resume."""
     path = _run(jobs.start_word_count, spark, data_dir, "doc_lines", "stream-word-count")
     return read_latest(spark, path, jobs.WORD_COUNT_SCHEMA, ["word"])
 
 
 def run_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the request stream into the time-keyed cell table exactly once, resuming after a stop."""
     path = _run(jobs.start_log_ingest, spark, data_dir, "access_log", "stream-log-ingest")
     return read_latest(spark, path, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"])
 
 
 def run_domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per domain per minute from the request stream; late requests update their own minute."""
     path = _run(jobs.start_domain_traffic, spark, data_dir, "access_log", "stream-domain-traffic")
     return read_latest(spark, path, jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
 
 
 def run_cell_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a stream of user puts to a stored cell table so it always holds the latest value per cell."""
     path = _run(jobs.start_cell_upsert, spark, data_dir, "user_cells", "stream-cell-upsert")
     return read_latest(spark, path, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"])

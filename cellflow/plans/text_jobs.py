@@ -40,6 +40,7 @@ def word_count_job(spark: SparkSession, inputs: str | Sequence[str], output: str
 
 
 def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every whitespace-separated token of the document lines and write ``word<TAB>count`` text."""
     out = scratch_path(spark, "word-count")
     counts = text.word_count(_doc_lines(spark, data_dir))
     text_sinks.write_kv_text(counts, out, "word", "count")
@@ -47,6 +48,7 @@ def run_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each token in each file, the first stage of the inverted index."""
     return text.term_frequencies(_doc_lines(spark, data_dir))
 
 
@@ -61,6 +63,7 @@ def inverted_index_job(spark: SparkSession, inputs: str | Sequence[str], output:
 
 
 def run_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each token, the files holding it with per-file counts as one postings string, written as text."""
     out = scratch_path(spark, "inverted-index")
     index = text.inverted_index(_doc_lines(spark, data_dir))
     text_sinks.write_kv_text(index, out, "word", "postings", mode="overwrite")
@@ -78,6 +81,7 @@ def distinct_lines_job(spark: SparkSession, inputs: str | Sequence[str], output:
 
 
 def run_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The union of all document files with exact duplicate lines removed, written as text."""
     out = scratch_path(spark, "distinct-lines")
     distinct = text.distinct_lines(_doc_lines(spark, data_dir))
     # Lines may contain CR or other line breaks, so the text output is not read back: the
@@ -91,6 +95,7 @@ def run_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- routed word counts -----------------------------------------------------------------------
 
 def run_word_count_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts routed into one output folder per lower-cased initial letter, other initials shared."""
     out = scratch_path(spark, "word-count-by-initial")
     routed = text.word_count_by_initial(_doc_lines(spark, data_dir))
     text_sinks.write_routed(routed, out, "route",
@@ -104,10 +109,12 @@ def run_word_count_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- per-file reports -------------------------------------------------------------------------
 
 def run_top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent tokens of each file, ties broken by token."""
     return text.top_words_per_file(_doc_lines(spark, data_dir), 10)
 
 
 def run_approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct tokens per file (HyperLogLog++)."""
     return text.approx_distinct_words_per_file(_doc_lines(spark, data_dir))
 
 
@@ -136,5 +143,6 @@ def load_word_counts(spark: SparkSession, lines: DataFrame, table: str, new_tabl
 
 
 def run_word_count_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load word counts into a cell table, one row per word, replacing the counts of an earlier run."""
     table = scratch_path(spark, "word-table")
     return load_word_counts(spark, _doc_lines(spark, data_dir), table, table + "-v1")
