@@ -7,7 +7,7 @@ across all users (repeats count again); quantities sum a product's ``number`` li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.functions.keys import rotate_key
@@ -24,15 +24,21 @@ def purchases(users: DataFrame, family: str = "userinfo", qualifier: str = "prod
             .select("user_key", "pos", rotate_key(F.col("entry"), rotate).alias("product_key")))
 
 
-def catalogue(products: DataFrame, family: str = "productinfo") -> DataFrame:
+def catalogue(products: DataFrame, family: str = "productinfo", text: str | None = None) -> DataFrame:
     """``(product_key, product_name, number)`` for every product row key; the name comes from
-    ``name``, else ``product``; ``number`` is the stored list text or null."""
+    ``name``, else ``product``; ``number`` is the stored list text or null. With ``text``, only
+    products having any current cell whose value contains it (ignoring case), decided in the
+    same aggregation."""
     def pick(q):
         return F.max(F.when((F.col("family") == family) & (F.col("qualifier") == q), F.col("value")))
 
-    return (products.groupBy(F.col("row_key").alias("product_key"))
-            .agg(pick("name").alias("_name"), pick("product").alias("_product"), pick("number").alias("number"))
-            .select("product_key", F.coalesce("_name", "_product").alias("product_name"), "number"))
+    aggs = [pick("name").alias("_name"), pick("product").alias("_product"), pick("number").alias("number")]
+    if text is not None:
+        aggs.append(F.max(value_contains(text)).alias("_hit"))
+    cat = products.groupBy(F.col("row_key").alias("product_key")).agg(*aggs)
+    if text is not None:
+        cat = cat.where(F.col("_hit"))
+    return cat.select("product_key", F.coalesce("_name", "_product").alias("product_name"), "number")
 
 
 def matching_users(users: DataFrame, text: str, family: str = "userinfo", qualifier: str = "name") -> DataFrame:
@@ -68,26 +74,28 @@ def sales_per_product(users: DataFrame) -> DataFrame:
     return purchases(users).groupBy("product_key").agg(F.count(F.lit(1)).alias("sales"))
 
 
-def quantity_per_product(products: DataFrame) -> DataFrame:
-    """``(product_key, quantity)``: the sum of each product's ``number`` list (0 if none); a
-    non-integer entry fails the job."""
-    cat = catalogue(products)
-    total = F.aggregate(F.transform(F.coalesce(decode_list("number"), F.array().cast("array<string>")),
-                                    lambda x: strict_bigint(x, "number entry")),
-                        F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return cat.select("product_key", total.alias("quantity"))
+def list_total(number: str = "number") -> Column:
+    """Sum of a stored quantity list (0 if none); a non-integer entry fails the job."""
+    return F.aggregate(F.transform(F.coalesce(decode_list(number), F.array().cast("array<string>")),
+                                   lambda x: strict_bigint(x, "number entry")),
+                       F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+
+def quantity_per_product(products: DataFrame, text: str | None = None) -> DataFrame:
+    """``(product_key, quantity)``: the summed ``number`` list of each product (or of those with
+    a value containing ``text``)."""
+    return catalogue(products, text=text).select("product_key", list_total().alias("quantity"))
 
 
 def product_report(users: DataFrame, products: DataFrame, text: str | None = None) -> DataFrame:
     """``(product_key, product_name, sales, quantity, total)`` for every product (or those with a
     value containing ``text``); unsold products have sales 0."""
-    cat = catalogue(products)
-    if text is not None:
-        cat = cat.join(matching_products(products, text), "product_key", "left_semi")
-    q = quantity_per_product(products)
+    # One aggregation of the catalogue gives names, the text match and quantities; sales come
+    # from one partial aggregation of all purchase lists.
+    cat = catalogue(products, text=text).withColumn("quantity", list_total())
     s = sales_per_product(users)
-    return (cat.join(q, "product_key", "left").join(s, "product_key", "left")
+    return (cat.join(s, "product_key", "left")
             .select("product_key", "product_name",
                     F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"),
-                    F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"))
+                    F.col("quantity").cast("bigint").alias("quantity"))
             .withColumn("total", F.col("sales") * F.col("quantity")))

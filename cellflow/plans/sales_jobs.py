@@ -40,9 +40,7 @@ def run_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the stored quantity list of each product found by the search text."""
-    products = _products(spark, data_dir)
-    matched = sales.matching_products(products, PRODUCT_TEXT)
-    return sales.quantity_per_product(products).join(matched, "product_key", "left_semi")
+    return sales.quantity_per_product(_products(spark, data_dir), PRODUCT_TEXT)
 
 
 def run_product_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
