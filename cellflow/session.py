@@ -31,6 +31,10 @@ def build_session(app: str = "cellflow", master: str | None = None, shuffle_part
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        # Folder listing of many partition folders runs as a Spark job; its default width suits a
+        # cluster, while one machine lists fastest with a few tasks per core.
+        conf["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(4 * _local_cores(master))
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
@@ -39,6 +43,14 @@ def build_session(app: str = "cellflow", master: str | None = None, shuffle_part
     return spark
 
 
+def _local_cores(master: str) -> int:
+    inner = master[len("local["):-1] if master.startswith("local[") else "1"
+    inner = inner.split(",")[0]
+    if inner == "*":
+        return os.cpu_count() or 1
+    return max(1, int(inner))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs; registered with the SparkContext."""
     sc = spark.sparkContext
