@@ -40,3 +40,18 @@ def test_clean_requests(spark):
     assert sorted(r["event_id"] for r in clean.collect()) == [1, 4]
     assert bad.count() == 2
     assert {str(r["day"]) for r in clean.collect()} == {"2025-03-05"}
+
+
+def test_visitor_estimate_matches_exact_distinct_cookies(spark, mid_dir):
+    log = spark.read.parquet(f"{mid_dir}/access_log.parquet")
+    # made-up extra rows: a null cookie, a mixed-case domain and a repeated row
+    extra = spark.createDataFrame(
+        [(None, "Shop.Example"), ("c-1", "SHOP.example"), ("c-1", "shop.example"), ("c-2", "shop.example")],
+        "cookie string, domain string")
+    rows = log.select("cookie", "domain").unionByName(extra)
+    est = dict(as_set(requests.approx_visitors(rows)))
+    exact = dict(as_set(rows.where(F.col("cookie").isNotNull())
+                        .select(F.lower("domain").alias("domain"), "cookie").distinct().groupBy("domain").count()))
+    assert est.keys() == exact.keys()
+    for domain, n in exact.items():
+        assert abs(est[domain] - n) <= max(1, 0.05 * n)
