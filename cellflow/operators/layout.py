@@ -21,10 +21,11 @@ def partition_by_splits(cells: DataFrame, splits: Sequence[str]) -> DataFrame:
 def write_by_ranges(tagged: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a bucket-tagged table partitioned by bucket and sorted by key within each file.
 
-    Rows are range-partitioned on the key (not hashed on the bucket), so a hot range is written
-    by several tasks instead of one.
+    Rows are range-partitioned on the cell address (not hashed on the bucket), so a hot range,
+    or one very wide row, is written by several tasks instead of one.
     """
-    (tagged.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
+    (tagged.repartitionByRange("row_key", "family", "qualifier")
+     .sortWithinPartitions("row_key", "family", "qualifier")
      .write.mode(mode).partitionBy("bucket").parquet(path))
 
 

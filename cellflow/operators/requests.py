@@ -69,6 +69,21 @@ def screen_requests(suspects: DataFrame, profile: DataFrame, key: str = "event_i
             .select(key, "param", "value", F.when(F.col("_seen"), "w").otherwise("n").alias("label")))
 
 
+def hourly_rollup(requests: DataFrame, key: str = "event_id") -> DataFrame:
+    """``(domain, hour, requests, ips, visitors)`` per lower-cased domain and UTC hour: distinct
+    requests, distinct client addresses and distinct non-null cookies, exactly.
+
+    Copies are collapsed per request id first (map-side partial aggregation). The distinct counts
+    are planned as one aggregation per ``(domain, hour, value)`` before the per-hour one, so a
+    domain carrying most of the traffic is still spread over many tasks.
+    """
+    timed = dedupe_requests(requests.where(F.col("ts").isNotNull()), key)
+    return (timed.groupBy(F.lower("domain").alias("domain"), F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("ip").alias("ips"),
+                 F.count_distinct("cookie").alias("visitors")))
+
+
 def approx_visitors(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null cookies per lower-cased domain."""
     return (requests.where(F.col("cookie").isNotNull())

@@ -37,7 +37,9 @@ def ingest_requests(raw: DataFrame, output: str, quarantine: str) -> int:
     bad.write.mode("overwrite").parquet(quarantine)
     n = raw.sparkSession.read.parquet(quarantine).count()
     log.info("unusable requests quarantined: %d", n)
-    (clean.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalance on the day: adaptive execution sizes the writer tasks and splits a heavy day over
+    # several of them, so a day holding most of the rows is not written by a single task.
+    (clean.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(output))
     return n
 
@@ -100,6 +102,12 @@ def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return stored
 
 
+def run_request_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, distinct client addresses and distinct cookies per domain per UTC hour over the
+    whole request log, the batch companion of the per-minute traffic stream."""
+    return requests.hourly_rollup(_log(spark, data_dir))
+
+
 def run_approx_distinct_visitors_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct browser cookies per requested domain (HyperLogLog++)."""
     return requests.approx_visitors(_log(spark, data_dir))

@@ -19,10 +19,12 @@ from cellflow.operators.cells import CELL_COLUMNS, cells_schema
 
 def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists", partition_by_family: bool = True,
                 sort_by_key: bool = True) -> None:
-    """Write cells as Parquet, range-partitioned and sorted by row key."""
+    """Write cells as Parquet, range-partitioned and sorted by cell address. The range bounds
+    include family and qualifier, so one very wide row can span several tasks."""
     df = cells.select(*CELL_COLUMNS)
     if sort_by_key:
-        df = df.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier")
+        df = (df.repartitionByRange("row_key", "family", "qualifier")
+              .sortWithinPartitions("row_key", "family", "qualifier"))
     w = df.write.mode(mode)
     if partition_by_family:
         w = w.partitionBy("family")
@@ -69,7 +71,8 @@ def write_table(cells: DataFrame, name: str, families: Sequence[str], if_exists:
         F.when(F.col("family").isin(declared), F.col("family"))
         .otherwise(F.raise_error(F.concat(F.lit("undeclared family: "), F.col("family")))).alias("family"),
         "qualifier", "value", "ts")
-    w = (checked.repartitionByRange("family", "row_key").sortWithinPartitions("family", "row_key", "qualifier")
+    w = (checked.repartitionByRange("family", "row_key", "qualifier")
+         .sortWithinPartitions("family", "row_key", "qualifier")
          .write.mode("errorifexists").partitionBy("family")
          .option("comment", "families=" + ",".join(declared)))
     if path:
