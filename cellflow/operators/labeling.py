@@ -60,8 +60,11 @@ def train_label_model(train: DataFrame, label: str = "label", positive: str = "n
     tok = RegexTokenizer(inputCol="_text", outputCol="_toks", pattern=" ", toLowercase=False)
     tf = HashingTF(inputCol="_toks", outputCol="_features", numFeatures=1 << 18, binary=True)
     lr = LogisticRegression(labelCol="_y", featuresCol="_features", predictionCol="_pred",
-                            probabilityCol="_prob", rawPredictionCol="_raw", maxIter=60, tol=1e-5)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.03, 0.1, 0.3]).build()
+                            probabilityCol="_prob", rawPredictionCol="_raw", maxIter=60, tol=1e-5,
+                            standardization=False)
+    # Tokens are 0/1 indicators; standardising them would scale rare tokens (one-off parameter
+    # values) up and let the model fit their noise, so the penalty applies to raw weights.
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.003, 0.01, 0.03]).build()
     tvs = TrainValidationSplit(
         estimator=Pipeline(stages=[tok, tf, lr]), estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(labelCol="_y", predictionCol="_pred", metricName="accuracy"),
