@@ -58,17 +58,17 @@ def train_label_model(train: DataFrame, label: str = "label", positive: str = "n
     """Fit the token-hashing logistic regression on labelled rows; returns the fitted model."""
     data = featurize(train).withColumn("_y", (F.col(label) == positive).cast("double"))
     tok = RegexTokenizer(inputCol="_text", outputCol="_toks", pattern=" ", toLowercase=False)
-    tf = HashingTF(inputCol="_toks", outputCol="_features", numFeatures=1 << 18, binary=True)
+    tf = HashingTF(inputCol="_toks", outputCol="_features", numFeatures=1 << 16, binary=True)
     lr = LogisticRegression(labelCol="_y", featuresCol="_features", predictionCol="_pred",
                             probabilityCol="_prob", rawPredictionCol="_raw", maxIter=60, tol=1e-5,
                             standardization=False)
     # Tokens are 0/1 indicators; standardising them would scale rare tokens (one-off parameter
     # values) up and let the model fit their noise, so the penalty applies to raw weights.
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.003, 0.01, 0.03]).build()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.003, 0.01]).build()
     tvs = TrainValidationSplit(
         estimator=Pipeline(stages=[tok, tf, lr]), estimatorParamMaps=grid,
         evaluator=MulticlassClassificationEvaluator(labelCol="_y", predictionCol="_pred", metricName="accuracy"),
-        trainRatio=0.75, seed=seed, parallelism=4)
+        trainRatio=0.75, seed=seed, parallelism=3)
     # The candidate fits share one featurised copy of the training rows.
     data = data.persist()
     try:
