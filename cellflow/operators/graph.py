@@ -92,14 +92,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
            .distinct())
     labels = und.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        # Each node's own row carries its previous label, so change detection needs no extra join.
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        offered = (und.join(labels.withColumnRenamed("id", "dst"), "dst")
+                   .select(F.col("src").alias("id"), "label", F.lit(None).cast("string").alias("old")))
+        best = (own.unionByName(offered).groupBy("id")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
         jumped = (best.join(best.select(F.col("id").alias("label"), F.col("label").alias("up")), "label", "left")
-                  .select("id", F.least("label", F.coalesce("up", "label")).alias("label")))
+                  .select("id", F.least("label", F.coalesce("up", "label")).alias("label"), "old"))
         new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.select("id", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
