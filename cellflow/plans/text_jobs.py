@@ -4,6 +4,8 @@ cell table."""
 
 from __future__ import annotations
 
+import time
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,8 +134,6 @@ def load_word_counts(spark: SparkSession, lines: DataFrame, table: str, new_tabl
                      write_ts: int | None = None) -> DataFrame:
     """Upsert word-count cells into the stored cell table at ``table`` (may not exist yet),
     writing the merged table to ``new_table``. A rerun replaces counts, never adds to them."""
-    import time
-
     ts = int(time.time() * 1000) if write_ts is None else write_ts
     fresh = word_count_to_table(lines, ts)
     base = read_cells(spark, table) if cell_table_exists(spark, table) else None
