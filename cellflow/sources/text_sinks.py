@@ -63,7 +63,8 @@ def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mo
     hot = (rows.groupBy("route").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > rows_per_file)
            .select("route", F.ceil(F.col("_n") / rows_per_file).cast("int").alias("_ways")))
-    # Null routes join nothing and write to the default partition folder, as before.
+    # Null routes match no hot route and go to Spark's default partition folder. The seeded
+    # rand is drawn per input partition in scan order, so a recomputed task draws the same salts.
     salted = (rows.join(F.broadcast(hot), "route", "left")
               .withColumn("_salt", F.floor(F.rand(17) * F.coalesce(F.col("_ways"), F.lit(1)))))
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
