@@ -2,9 +2,9 @@
 
 Edges are distinct ``(src, dst)`` pairs. Two-hop questions start from a seed set and join
 seed-side edges first, so work grows with the seeds' neighbourhoods, not with all pairs of the
-graph. Hierarchies are closed by frontier joins (one join per level), and connected components
-by min-label propagation with pointer jumping; both checkpoint between rounds to keep plans
-short and survive lost executors.
+graph. Hierarchies are closed by joins that double the distance covered, and connected components
+by linking neighbours to ever smaller nodes. Both take a few rounds however long the paths are, and
+checkpoint between them to keep plans short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -79,65 +79,79 @@ def build_adjacency(cells: DataFrame, forward_family: str, reverse_family: str)
     return fwd, rev
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, component)``: each node labelled by the smallest id (binary order) connected to it.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)``: each node of ``edges (src, dst)`` labelled by the smallest id connected to it.
 
-    Every round propagates the smallest neighbouring label, then jumps each label to its own
-    label (pointer jumping), which shortens long chains geometrically. Labels are checkpointed
-    each round; the loop ends when no label changes.
+    Alternates two steps on the set of edges until it no longer changes. The first links each node's
+    larger neighbours to its smallest one, the second does so with its smaller neighbours. Paths
+    shrink by a constant factor per round, however long they are, and the edges never grow in number.
+    Each round's edges are checkpointed, so a lost executor costs one round at most.
     """
     work_root(edges.sparkSession)
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct())
-    labels = und.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        # Each node's own row carries its previous label, so change detection needs no extra join.
-        own = labels.select("id", "label", F.col("label").alias("old"))
-        offered = (und.join(labels.withColumnRenamed("id", "dst"), "dst")
-                   .select(F.col("src").alias("id"), "label", F.lit(None).cast("string").alias("old")))
-        best = (own.unionByName(offered).groupBy("id")
-                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        jumped = (best.join(best.select(F.col("id").alias("label"), F.col("label").alias("up")), "label", "left")
-                  .select("id", F.least("label", F.coalesce("up", "label")).alias("label"), "old"))
-        new_labels = jumped.checkpoint()
-        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ends = edges.select("src", "dst")
+    alone = ends.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"))
+    links = (ends.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+             .distinct().checkpoint())
+    before, now = None, _fingerprint(links)
+    while now != before:
+        links = _link_smaller(_link_larger(links)).checkpoint()
+        before, now = now, _fingerprint(links)
+    labels = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
+    roots = links.select(F.col("low").alias("id")).union(alone).distinct()
+    roots = roots.join(labels.select("id"), "id", "left_anti").withColumn("component", F.col("id"))
+    return labels.unionByName(roots)
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour, or to the node itself."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near")))
+    least = both.groupBy("node").agg(F.min("near").alias("least"))
+    return (both.where(F.col("near") > F.col("node")).join(least, "node")
+            .select(F.col("near").alias("high"), F.least("least", "node").alias("low")).distinct())
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    near = (links.join(least, "high").where(F.col("low") != F.col("least"))
+            .select(F.col("low").alias("high"), F.col("least").alias("low")))
+    return near.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and a sum of their hashes, equal for equal sets."""
+    code = F.xxhash64("high", "low").cast("decimal(20,0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(code)).first())
 
 
 class HierarchyCycle(RuntimeError):
     pass
 
 
-def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id",
-                     max_depth: int = 1000) -> DataFrame:
+def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """``(id, ancestor, distance)`` for every ancestor reached by following existing parents.
 
-    One frontier join per level; a parent id naming no node ends the chain. A cycle (a node
-    reaching itself) or more than ``max_depth`` levels fails the job.
+    A parent id naming no node ends the chain. Each round doubles the distance covered, so a
+    hierarchy of any depth takes a few rounds. A node that is its own ancestor fails the job.
     """
     work_root(nodes.sparkSession)
     ids = nodes.select(F.col(id_col).alias("ancestor")).distinct()
-    parent = (nodes.where(F.col(parent_col).isNotNull())
-              .select(F.col(id_col).alias("mid"), F.col(parent_col).alias("ancestor"))
-              .join(ids, "ancestor", "left_semi"))
-    frontier = parent.select(F.col("mid").alias("id"), "ancestor", F.lit(1).alias("distance")).checkpoint()
-    levels = [frontier]
-    for depth in range(2, max_depth + 2):
-        if frontier.where(F.col("id") == F.col("ancestor")).limit(1).count():
+    known = (nodes.where(F.col(parent_col).isNotNull())
+             .select(F.col(id_col).alias("id"), F.col(parent_col).alias("ancestor"))
+             .join(ids, "ancestor", "left_semi")
+             .select("id", "ancestor", F.lit(1).alias("distance"))).checkpoint()
+    reach = 1
+    while True:
+        if known.where(F.col("id") == F.col("ancestor")).limit(1).count():
             raise HierarchyCycle("the hierarchy has a cycle")
-        nxt = (frontier.select("id", F.col("ancestor").alias("mid"))
-               .join(parent, "mid").select("id", "ancestor", F.lit(depth).alias("distance"))).checkpoint()
-        if nxt.limit(1).count() == 0:
-            break
-        levels.append(nxt)
-        frontier = nxt
-    else:
-        raise HierarchyCycle(f"hierarchy deeper than {max_depth} levels")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+        farthest = known.where(F.col("distance") == reach).select(
+            "id", F.col("ancestor").alias("mid"), F.col("distance").alias("so_far"))
+        beyond = known.select(F.col("id").alias("mid"), "ancestor", "distance")
+        further = (farthest.join(beyond, "mid")
+                   .select("id", "ancestor", (F.col("so_far") + F.col("distance")).alias("distance"))).checkpoint()
+        if not further.limit(1).count():
+            return known
+        known = known.unionByName(further)
+        reach *= 2

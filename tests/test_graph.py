@@ -22,7 +22,8 @@ def test_two_hop_queries(spark):
 
 def test_components_match_union_find(spark):
     pairs = [(f"r{i}", f"b{(i * 7) % 13}") for i in range(40)] + [(f"r{i}", f"b{i + 100}") for i in range(50, 60)]
-    # a long chain exercises the pointer jumping
+    # a chain of 200 nodes whose smallest id lies at its far end
+    pairs += [(f"z{i:03}", f"z{i + 1:03}") for i in range(1, 200)] + [("z200", "a")]
     pairs += [(f"rc{i}", f"bc{i}") for i in range(30)] + [(f"rc{i + 1}", f"bc{i}") for i in range(29)]
     got = dict((i, c) for i, c in as_set(graph.connected_components(edges(spark, pairs))))
     parent = {}
@@ -56,3 +57,10 @@ def test_hierarchy_layout_and_cycles(spark):
                                 "id string, name string, level string, parent_id string")
     with pytest.raises(graph.HierarchyCycle):
         graph.ancestor_closure(cyc).collect()
+
+
+def test_deep_hierarchy(spark):
+    nodes = spark.createDataFrame([(i, i - 1 if i else None) for i in range(1200)], "id long, parent_id long")
+    closure = graph.ancestor_closure(nodes)
+    assert closure.count() == 1200 * 1199 // 2
+    assert closure.where("distance != id - ancestor").count() == 0
