@@ -52,6 +52,8 @@ class Words:
 
     hashes: np.ndarray   # uint64 per word
     first: np.ndarray    # per text: index of its first word; one more entry closes the last text
+    data: np.ndarray     # bytes of all texts
+    starts: np.ndarray   # per word: where it starts in them
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -85,7 +87,8 @@ def split_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if not len(texts) or offsets[0] == offsets[-1]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        none = np.zeros(0, np.int64)
+        return Words(none.view(np.uint64), np.zeros(len(texts) + 1, np.int64), none.view(np.uint8), none)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     inside = alphabet.is_word[data]
@@ -96,7 +99,7 @@ def split_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     starts = np.flatnonzero(starts)
     first = np.searchsorted(starts, offsets)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), first)
+        return Words(np.zeros(0, np.uint64), first, data, starts)
     values = alphabet.folded[data[inside]]
     packed = np.cumsum(inside)[starts] - 1          # where each word starts among the word bytes
     lengths = np.diff(np.append(packed, len(values)))
@@ -104,7 +107,7 @@ def split_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     powers = np.full(int(lengths.max()), _ODD, np.uint64)
     powers[0] = 1
     powers = np.cumprod(powers, dtype=np.uint64)
-    return Words(mix(np.add.reduceat(values * powers[place], packed)), first)
+    return Words(mix(np.add.reduceat(values * powers[place], packed)), first, data, starts)
 
 
 def gram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
