@@ -237,7 +237,10 @@ def _stems(n: int) -> Column:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score)``: probability that each text is toxic; null counts as the empty text."""
+    """All columns of ``documents`` and ``score``, the probability that the ``text`` is toxic.
+
+    A null text counts as empty. An input column named ``score`` is replaced.
+    """
     terms, stems, weights = model.terms, model.stems, model.weights
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,10 +248,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in text_slices(batches):
             x = text_features(batch.column("text"), matcher)
             p = 1 / (1 + np.exp(-np.clip(weights[0] + x @ weights[1:], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], [*batch.schema.names, "score"])
 
-    docs = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return docs.mapInArrow(score, docs.select("doc_id", F.lit(0.0).alias("score")).schema)
+    documents = documents.drop("score")
+    return documents.mapInArrow(score, documents.withColumn("score", F.lit(0.0)).schema)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -260,5 +263,5 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out third."""
     documents = read_table(spark, data_dir, "documents")
     model = train_toxicity(spark, documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return score_toxicity(documents, model).select(
+    return score_toxicity(documents.select("doc_id", "text"), model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
