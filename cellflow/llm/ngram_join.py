@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellflow.llm.words import SPACED, Words, gram_hashes, mix, split_words, text_slices
 from cellflow.operators.graph import connected_components
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -106,7 +106,7 @@ def _compare(shingle: int, similarity: float):
     return compare
 
 
-def similar_documents(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY,
+def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
                       shingle: int = SHINGLE_WORDS, recall: float = RECALL) -> DataFrame:
     """Group documents whose sets of ``shingle``-word sequences have at least this Jaccard similarity.
 
@@ -119,18 +119,15 @@ def similar_documents(spark: SparkSession, documents: DataFrame, similarity: flo
     docs = documents.select(F.col("doc_id").cast("long").alias("id"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     length = prefix_length(similarity, recall)
-    path = scratch_path(spark, "signatures")
-    docs.withColumn("copy", F.md5("text")).mapInArrow(
-        _signatures(shingle, TREES, length), "id long, copy string, words long, prefixes array<long>"
-    ).write.parquet(path)
-    signed = spark.read.parquet(path)
+    signed = stored(docs.withColumn("copy", F.md5("text")).mapInArrow(
+        _signatures(shingle, TREES, length), "id long, copy string, words long, prefixes array<long>"), "signatures")
 
     # Copies are compared once, through the one with the smallest id.
     first = signed.groupBy("copy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     unique = signed.join(first.select("id", "copies"), "id")
     meetings = unique.select("id", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = (meetings.groupBy("tree", "prefix").agg(F.min("id").alias("src"), F.max("id").alias("last"))
-              .where("src < last").drop("last"))
+    shared = stored(meetings.groupBy("tree", "prefix").agg(F.min("id").alias("src"), F.max("id").alias("last"))
+                    .where("src < last").drop("last"), "prefixes")
     groups = connected_components(
         meetings.join(shared, ["tree", "prefix"]).where("id != src").select("src", F.col("id").alias("dst")))
 
@@ -144,9 +141,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, similarity: flo
                       F.greatest("block", "other").alias("high")))
     compared = (docs.join(placed, "id").groupBy("component", "low", "high")
                 .applyInArrow(_compare(shingle, similarity), "id long, near long, links long"))
-    path = scratch_path(spark, "links")
-    compared.write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(compared, "links")
     classes = connected_components(found.select(F.col("id").alias("src"), F.col("near").alias("dst")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     result = (first.join(classes, "id", "left").join(links, "id", "left")
@@ -157,4 +152,4 @@ def similar_documents(spark: SparkSession, documents: DataFrame, similarity: flo
 
 def run_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word sequences."""
-    return similar_documents(spark, read_table(spark, data_dir, "documents"))
+    return similar_documents(read_table(spark, data_dir, "documents"))

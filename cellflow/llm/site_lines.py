@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.session import read_table
+from cellflow.session import read_table, stored
 
 BOILERPLATE_RATIO = 0.1
 LEAST_PAGES = 5
@@ -31,8 +31,8 @@ def drop_site_boilerplate(documents: DataFrame, site: str = "source", ratio: flo
             .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages))
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
     # A site has few such lines: at most the mean number of lines per page, divided by the ratio.
-    frequent = (seen.join(totals, "site").where(F.col("pages") > ratio * F.col("total"))
-                .groupBy("site").agg(F.collect_list("line").alias("frequent")))
+    frequent = stored(seen.join(totals, "site").where(F.col("pages") > ratio * F.col("total"))
+                      .groupBy("site").agg(F.collect_list("line").alias("frequent")), "boilerplate")
 
     rows = documents.select(F.struct("*").alias("row"),
                             F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"))

@@ -30,7 +30,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, stored
 
 #: Header fields by column. Filters on these columns are applied before a payload is touched.
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri",
@@ -259,9 +259,11 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     digest = F.sha1("payload")
     records = pages.select("page_id", "url", F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
                            .alias("payload")).withColumn("digest", digest)
-    first = records.groupBy("digest").agg(F.min("page_id").alias("first"))
-    revisit = (F.col("page_id") != F.col("first")) & (F.octet_length("payload") >= least_bytes)
-    (records.join(first, "digest").select(
+    first = stored(records.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages"))
+                   .where("pages > 1").select("digest", "first"), "digests")
+    repeated = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
+    revisit = repeated & (F.octet_length("payload") >= least_bytes)
+    (records.join(first, "digest", "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         _record_name(F.col("page_id")).alias("record_id"), F.col("url").alias("target_uri"),
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
