@@ -11,7 +11,8 @@ WHITESPACE = " \t\n\r\f"
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 WS_CLASS = r"[ \t\n\r\f]"
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +32,7 @@ def java_split(line: Column | str, sep: str = " ") -> Column:
     """
     c = _col(line)
     esc = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-    stripped = F.regexp_replace(c, f"({esc})+$", "")
+    stripped = F.regexp_replace(c, rf"({esc})+\z", "")
     # A line made only of separators strips to '' but has no field at all.
     return F.when((F.length(stripped) == 0) & (F.length(c) > 0), F.array().cast("array<string>")) \
         .otherwise(F.split(stripped, esc, -1))

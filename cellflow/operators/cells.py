@@ -87,7 +87,7 @@ def to_rows(cells: DataFrame, fields: Mapping[str, tuple[str, str, str]]) -> Dat
     for name, (_f, _q, kind) in fields.items():
         c = F.col(name)
         if kind == "int":
-            c = F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+            c = F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
         elif kind == "list":
             c = decode_list(c)
         out.append(c.alias(name))

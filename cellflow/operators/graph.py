@@ -107,7 +107,8 @@ def _link_larger(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour, or to the node itself."""
     both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
         links.select(F.col("low").alias("node"), F.col("high").alias("near")))
-    least = both.groupBy("node").agg(F.min("near").alias("least"))
+    # Checkpointed, so that the join below shuffles both sides and can split a node with many links.
+    least = both.groupBy("node").agg(F.min("near").alias("least")).checkpoint()
     return (both.where(F.col("near") > F.col("node")).join(least, "node")
             .select(F.col("near").alias("high"), F.least("least", "node").alias("low")).distinct())
 

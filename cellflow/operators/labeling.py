@@ -39,7 +39,7 @@ def request_tokens(url: str = "url") -> Column:
         tag("haslogin", F.col("login_id").isNotNull().cast("string")),
         tag("ref", F.coalesce(F.regexp_extract("referer", r"^(https?://[^/]*)", 1), F.lit("NULL"))),
         F.array_join(F.transform(parts, lambda p: tag("p", F.substring_index(p, "=", 1))), " "),
-        F.array_join(F.transform(parts, lambda p: tag("pv", F.substring(p, 1, 40))), " "),
+        F.array_join(F.transform(parts, lambda p: tag("pv", p)), " "),
         tag("len", F.floor(F.log2(F.length(url) + 1)).cast("string")),
         tag("pct", F.col(url).contains("%").cast("string")),
         tag("inj", F.col(url).rlike(INJECTION_PATTERN).cast("string")),
@@ -50,13 +50,20 @@ def request_tokens(url: str = "url") -> Column:
     )
 
 
+#: Labelled requests that the model is fitted on, at most.
+LABELLED_ROWS = 50_000
+
+
 def featurize(requests: DataFrame) -> DataFrame:
     return requests.withColumn("_text", request_tokens())
 
 
-def train_label_model(train: DataFrame, label: str = "label", positive: str = "n", seed: int = 7):
-    """Fit the token-hashing logistic regression on labelled rows; returns the fitted model."""
-    data = featurize(train).withColumn("_y", (F.col(label) == positive).cast("double"))
+def train_label_model(train: DataFrame, label: str = "label", positive: str = "n", seed: int = 7,
+                      max_rows: int = LABELLED_ROWS):
+    """Fit the token-hashing logistic regression on labelled rows; returns the fitted model.
+
+    At most ``max_rows`` rows are used, chosen by a hash of their ids."""
+    data = featurize(train.orderBy(F.xxhash64("event_id")).limit(max_rows)).withColumn("_y", (F.col(label) == positive).cast("double"))
     tok = RegexTokenizer(inputCol="_text", outputCol="_toks", pattern=" ", toLowercase=False)
     tf = HashingTF(inputCol="_toks", outputCol="_features", numFeatures=1 << 16, binary=True)
     lr = LogisticRegression(labelCol="_y", featuresCol="_features", predictionCol="_pred",

@@ -25,7 +25,7 @@ def write_by_ranges(tagged: DataFrame, path: str, mode: str = "errorifexists") -
     or one very wide row, is written by several tasks instead of one.
     """
     (tagged.repartitionByRange("row_key", "family", "qualifier")
-     .sortWithinPartitions("row_key", "family", "qualifier")
+     .sortWithinPartitions("bucket", "row_key", "family", "qualifier")
      .write.mode(mode).partitionBy("bucket").parquet(path))
 
 

@@ -71,7 +71,8 @@ def global_positions(df: DataFrame, order: Sequence[str], count_col: str | None
             running = int(ends.iloc[-1]) if len(ends) else running
             yield pdf[cols + [start_col]]
 
-    return sorted_df.mapInPandas(number, out_schema)
+    # Stored, as the offsets hold only while tasks read the sorted partitions one by one.
+    return sorted_df.mapInPandas(number, out_schema).checkpoint()
 
 
 def grouped_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str],

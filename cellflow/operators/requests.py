@@ -26,14 +26,16 @@ def clean_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, unusable)``: usable requests once per id with their UTC ``day``, and the
     unusable raw rows."""
     ok = F.coalesce(usable(requests), F.lit(False))
-    clean = dedupe_requests(requests.where(ok)).withColumn("day", F.to_date(F.col("ts")))
+    clean = dedupe_requests(requests.where(ok)).withColumn("day", F.to_date(F.to_utc_timestamp("ts", F.current_timezone())))
     return clean, requests.where(~ok)
 
 
-def request_log_cells(requests: DataFrame) -> DataFrame:
+def request_log_cells(requests: DataFrame, distinct: bool = False) -> DataFrame:
     """The time-keyed cell table: key ``<13-digit epoch ms>|<19-digit event id>``; families
-    ``http`` and ``user``; one cell per non-null attribute."""
-    timed = dedupe_requests(requests.where(F.col("ts").isNotNull()))
+    ``http`` and ``user``; one cell per non-null attribute. Copies of
+    a request are dropped first unless the caller states that requests are ``distinct`` already."""
+    timed = requests.where(F.col("ts").isNotNull())
+    timed = timed if distinct else dedupe_requests(timed)
     return time_keyed_log(timed, "ts", "event_id", LOG_FAMILIES, prefix="", sep="|")
 
 
@@ -78,7 +80,7 @@ def hourly_rollup(requests: DataFrame, key: str = "event_id") -> DataFrame:
     domain carrying most of the traffic is still spread over many tasks.
     """
     timed = dedupe_requests(requests.where(F.col("ts").isNotNull()), key)
-    return (timed.groupBy(F.lower("domain").alias("domain"), F.date_trunc("hour", "ts").alias("hour"))
+    return (timed.groupBy(F.lower("domain").alias("domain"), F.timestamp_seconds(F.unix_seconds("ts") - F.pmod(F.unix_seconds("ts"), F.lit(3600))).alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("ip").alias("ips"),
                  F.count_distinct("cookie").alias("visitors")))

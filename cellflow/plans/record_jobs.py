@@ -47,8 +47,8 @@ def _score_average(spark, good, bad, output):
     avg = grouping.group_average(good, "name", "score")
     text_sinks.write_kv_text(avg, output, "name", "average")
     back = text_sinks.read_text(spark, output)
-    return back.select(F.regexp_extract("line", r"^(.*)\t([^\t]*)$", 1).alias("name"),
-                       F.regexp_extract("line", r"^(.*)\t([^\t]*)$", 2).cast("bigint").alias("average"))
+    return back.select(F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 1).alias("name"),
+                       F.regexp_extract("line", r"(?s)^(.*)\t([^\t]*)$", 2).cast("bigint").alias("average"))
 
 
 def run_score_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, table_path
 from cellflow.streaming import jobs
 from cellflow.streaming.batch_table import read_latest
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, data_dir, table).schema
-    return jobs.read_stream(spark, data_dir, f"{table}.parquet", schema)
+    return jobs.read_stream(spark, table_path(data_dir, table), None, schema)
 
 
 def _run(start, spark, data_dir, table, name):

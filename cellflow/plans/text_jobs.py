@@ -27,8 +27,8 @@ def _read_tab_pairs(spark: SparkSession, path: str, key: str, value: str, value_
     """Read ``key<TAB>value`` lines back; the key is everything before the last tab."""
     lines = text_sinks.read_text(spark, path)
     m = F.regexp_extract
-    return lines.select(m("line", r"^(.*)\t([^\t]*)$", 1).alias(key),
-                        m("line", r"^(.*)\t([^\t]*)$", 2).cast(value_type).alias(value))
+    return lines.select(m("line", r"(?s)^(.*)\t([^\t]*)$", 1).alias(key),
+                        m("line", r"(?s)^(.*)\t([^\t]*)$", 2).cast(value_type).alias(value))
 
 
 # --- word count -------------------------------------------------------------------------------
@@ -104,8 +104,8 @@ def run_word_count_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.concat(F.col("word"), F.lit(","), F.col("count").cast("string")))
     back = text_sinks.read_routed(spark, out)
     return back.select("route",
-                       F.regexp_extract("line", r"^(.*),([0-9]+)$", 1).alias("word"),
-                       F.regexp_extract("line", r"^(.*),([0-9]+)$", 2).cast("bigint").alias("count"))
+                       F.regexp_extract("line", r"(?s)^(.*),([0-9]+)$", 1).alias("word"),
+                       F.regexp_extract("line", r"(?s)^(.*),([0-9]+)$", 2).cast("bigint").alias("count"))
 
 
 # --- per-file reports -------------------------------------------------------------------------

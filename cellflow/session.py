@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "cellflow", master: str | None = None, shuffle_partitions: int | None = None,
@@ -60,6 +60,8 @@ def work_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/")) if _is_random_child(current) else current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cellflow-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
@@ -81,6 +83,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cellflow-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the work folder and read back.
+
+    This cuts lineage, and Spark then knows the size: a join broadcasts the table only if it is small,
+    and otherwise splits skewed keys.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of one input table inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -24,7 +24,8 @@ def write_cells(cells: DataFrame, path: str, mode: str = "errorifexists", partit
     df = cells.select(*CELL_COLUMNS)
     if sort_by_key:
         df = (df.repartitionByRange("row_key", "family", "qualifier")
-              .sortWithinPartitions("row_key", "family", "qualifier"))
+              # The writer keeps this order only if it starts with the partition column.
+              .sortWithinPartitions(*["family"] * partition_by_family, "row_key", "family", "qualifier"))
     w = df.write.mode(mode)
     if partition_by_family:
         w = w.partitionBy("family")
@@ -40,8 +41,10 @@ def cell_table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 class UndeclaredFamily(ValueError):

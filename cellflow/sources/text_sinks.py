@@ -1,10 +1,8 @@
 """Text outputs: key/value lines, routed folders and per-field splits.
 
 Every writer takes the target folder and a save mode. Routed outputs are ``route=<value>/``
-folders written with dynamic partitioning after a shuffle on the route, so each ordinary route
-is written by one task into one file (the file count stays near the route count instead of
-tasks x routes). Routes holding more than ``rows_per_file`` rows are salted over several tasks,
-so a route carrying a large share of all rows never funnels through one task.
+folders written with dynamic partitioning after a shuffle on the route, so an ordinary route is
+written by one task into one file, and a frequent one by several tasks.
 """
 
 from __future__ import annotations
@@ -42,33 +40,17 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "err
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text output folder (compressed parts are decoded by extension)."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
-# A route with more rows than this is spread over several writer tasks, one file per share.
-ROUTE_ROWS_PER_FILE = 2_000_000
-
-
-def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mode: str = "errorifexists",
-                 rows_per_file: int = ROUTE_ROWS_PER_FILE) -> None:
+def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mode: str = "errorifexists") -> None:
     """Send each record's ``line`` to the folder ``route=<value>`` named by the route column.
 
-    Route sizes are counted first (a partial aggregate, one row per route). Routes above
-    ``rows_per_file`` get ``ceil(rows / rows_per_file)`` salt values; there are at most
-    ``total rows / rows_per_file`` such routes, so that list is broadcast. The rows are then
-    hash-partitioned on ``(route, salt)`` into ``spark.sql.shuffle.partitions`` writer tasks.
+    The input is read once. Rows are brought together by route, and adaptive execution splits the
+    share of a frequent route over several writer tasks.
     """
     r = F.col(route) if isinstance(route, str) else route
-    rows = df.select(r.cast("string").alias("route"), line.alias("value"))
-    hot = (rows.groupBy("route").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > rows_per_file)
-           .select("route", F.ceil(F.col("_n") / rows_per_file).cast("int").alias("_ways")))
-    # Null routes match no hot route and go to Spark's default partition folder. The seeded
-    # rand is drawn per input partition in scan order, so a recomputed task draws the same salts.
-    salted = (rows.join(F.broadcast(hot), "route", "left")
-              .withColumn("_salt", F.floor(F.rand(17) * F.coalesce(F.col("_ways"), F.lit(1)))))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (salted.repartition(n, "route", "_salt").select("route", "value")
+    (df.select(r.cast("string").alias("route"), line.alias("value")).hint("rebalance", "route")
      .write.mode(mode).partitionBy("route").text(path))
 
 
@@ -76,6 +58,7 @@ def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """Read a routed output back as ``(route string, line string)``; the route stays text (so
     ``007`` is not read as 7)."""
     return (spark.read.schema("value string, route string").option("basePath", path)
+            .option("lineSep", "\n")
             .text(path).select(F.col("route"), F.col("value").alias("line")))
 
 

@@ -62,7 +62,7 @@ def start_log_ingest(requests: DataFrame, table: str, checkpoint: str, available
         src = src.withWatermark("ts", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
     else:
         src = src.dropDuplicates(["event_id"])
-    return _start(request_log_cells(src), table, checkpoint, "append", available_now, name)
+    return _start(request_log_cells(src, distinct=True), table, checkpoint, "append", available_now, name)
 
 
 def start_domain_traffic(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,

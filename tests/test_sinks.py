@@ -1,9 +1,11 @@
 import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cellflow.sources import text_sinks
+from cellflow.operators import layout
+from cellflow.sources import cell_tables, text_sinks
 
 from .conftest import lines_df
 
@@ -25,12 +27,23 @@ def test_split_by_field_round_trips_every_line(spark, scratch):
     assert len(_files(os.path.join(out, "route=111"))) == 1
 
 
-def test_hot_route_is_salted_over_several_files(spark, scratch):
-    rows = [("f", f"hot {i}") for i in range(400)] + [("f", f"cold{i} x") for i in range(20)]
-    salted = os.path.join(scratch, "salted")
-    df = lines_df(spark, rows, 4)
-    text_sinks.write_routed(df, salted, F.split("line", " ").getItem(0), F.col("line"), rows_per_file=100)
-    back = text_sinks.read_routed(spark, salted)
-    assert sorted(tuple(r) for r in back.collect()) == sorted((l.split(" ")[0], l) for _, l in rows)
-    assert len(_files(os.path.join(salted, "route=hot"))) > 1
-    assert len(_files(os.path.join(salted, "route=cold3"))) == 1
+def test_text_keeps_carriage_returns_and_unicode_line_breaks(spark, scratch):
+    # Made-up lines with every character that some reader takes for the end of a line.
+    rows = [("f", "a b\r"), ("f", "a b"), ("f", "a x\ry"), ("f", "a \u0085\u2028")]
+    out = os.path.join(scratch, "breaks")
+    text_sinks.split_by_field(lines_df(spark, rows, 2), out)
+    assert sorted(r.line for r in text_sinks.read_routed(spark, out).collect()) == sorted(line for _, line in rows)
+
+
+def test_stored_cells_are_sorted_in_every_file(spark, scratch):
+    cells = spark.range(2000).selectExpr("cast(hash(id) as string) row_key", "concat('f', id % 3) family",
+                                         "'q' qualifier", "'v' value", "id ts").repartition(4)
+    stored, ranges = os.path.join(scratch, "cells"), os.path.join(scratch, "ranges")
+    cell_tables.write_cells(cells, stored)
+    layout.write_by_ranges(layout.partition_by_splits(cells, ["1", "5"]), ranges)
+    for folder in (stored, ranges):
+        files = glob.glob(f"{folder}/*/*.parquet")
+        assert len(files) >= 3
+        for file in files:
+            keys = pq.ParquetFile(file).read(["row_key"]).column(0).to_pylist()
+            assert keys == sorted(keys)
