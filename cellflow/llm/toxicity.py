@@ -211,11 +211,12 @@ def train_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
     known = spark.read.parquet(path)
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    # A stem is written with a star, which no word has.
     forms = known.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(
-        F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(False).alias("stem"))),
-        *[_stems(n) for n in STEM_LENGTHS]))).alias("form"))
+        "words", *[_stems(n) for n in STEM_LENGTHS]))).alias("form"))
     counts = (forms.groupBy("form").agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("m"))
-              .where(F.col("n") >= LEAST_TEXTS).where(F.col("n") > F.col("m")).select("form.word", "form.stem", "n", "m"))
+              .where(F.col("n") >= LEAST_TEXTS).where(F.col("n") > F.col("m"))
+              .select(F.rtrim("form", F.lit("*")), F.endswith("form", F.lit("*")), "n", "m"))
     toxic, total = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     terms, stems = choose_terms([tuple(r) for r in counts.collect()], toxic, total - toxic)
     matcher = build_matcher(terms, stems)
@@ -233,7 +234,7 @@ def train_toxicity(spark: SparkSession, documents: DataFrame, labels: DataFrame,
 
 def _stems(n: int) -> Column:
     longer = F.filter("words", lambda w: F.length(w) > n)
-    return F.transform(longer, lambda w: F.struct(F.substring(w, 1, n).alias("word"), F.lit(True).alias("stem")))
+    return F.transform(longer, lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
