@@ -12,7 +12,9 @@ from cellflow.streaming.batch_table import read_latest
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, data_dir, table).schema
-    return jobs.read_stream(spark, table_path(data_dir, table), None, schema)
+    # As a pattern, the path may name a single file or a folder of part files.
+    pattern = table_path(data_dir, table)[:-1] + "[t]"
+    return jobs.read_stream(spark, pattern, None, schema)
 
 
 def _run(start, spark, data_dir, table, name):

@@ -1,5 +1,6 @@
 import os
 
+from cellflow.plans import stream_jobs
 from cellflow.operators import text
 from cellflow.operators.cells import current_cells
 from cellflow.streaming import jobs
@@ -42,3 +43,10 @@ def test_cell_upsert_stream_ignores_arrival_order(spark, small_dir, scratch):
     jobs.start_cell_upsert(stream, table, ck).awaitTermination()
     got = as_set(read_latest(spark, table, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"]))
     assert got == as_set(current_cells(puts))
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
+    lines = spark.createDataFrame([("f", "a b"), ("f", "a"), ("g", "b a")], "file string, line string")
+    lines.repartition(3).write.parquet(f"{scratch}/doc_lines.parquet")
+    assert sorted((r.word, r["count"]) for r in stream_jobs.run_streaming_word_count(spark, scratch).collect()) == [
+        ("a", 3), ("b", 2)]
