@@ -192,11 +192,14 @@ def find_licences(documents: DataFrame, ordinary_lines: int = ORDINARY_LINES) ->
 
     Takes ``doc_id`` and ``text``; other columns are ignored, and null or empty texts have no notices.
     Returns ``doc_id``, ``line`` (from 0), ``family``, its calibrated ``probability``, and ``likeness``,
-    the share of the line's word pairs that the family's templates have. ``ordinary_lines`` lines, chosen
-    by a hash, serve as examples of other text.
+    the share of the line's word pairs that the family's templates have. At most ``ordinary_lines``
+    lines, of documents chosen by a hash of their ids, serve as examples of other text.
     """
     docs = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).orderBy(F.xxhash64("line"), "line")
+    # Only ids are ordered over the whole corpus; texts are read for the few documents chosen.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(ordinary_lines // 10)
+    lines = (docs.join(F.broadcast(chosen), "doc_id").select(F.explode(F.split("text", "\n")).alias("line"))
+             .orderBy(F.xxhash64("line"), "line"))
     model = train_licences([row.line for row in lines.limit(ordinary_lines).collect()])
     schema = docs.select("doc_id", F.lit(0).alias("line"), F.lit("").alias("family"), F.lit(0.0).alias("probability"),
                          F.lit(0.0).alias("likeness")).schema
