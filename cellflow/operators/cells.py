@@ -19,8 +19,8 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts"]
 COORDINATE = ["row_key", "family", "qualifier"]
 
 
-def cells_schema() -> str:
-    return "row_key string, family string, qualifier string, value string, ts bigint"
+def cells_schema(value: str = "string") -> str:
+    return f"row_key string, family string, qualifier string, value {value}, ts bigint"
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
@@ -109,3 +109,15 @@ def export_family(cells: DataFrame, family: str, cumulative: bool = True) -> Dat
     w = (Window.partitionBy("row_key").orderBy("qualifier")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return fam.select("row_key", F.array_join(F.collect_list(piece).over(w), "").alias("text"))
+
+
+def changed_cells(cells: DataFrame, since: int) -> DataFrame:
+    """``(row_key, family, qualifier, old_value, new_value)`` of cells whose value is not what it was.
+
+    The old state holds the puts with a ``ts`` below ``since``, the new state all puts. A new cell has a
+    null ``old_value``; one rewritten with its old value is no change.
+    """
+    put = F.struct("ts", "value")
+    states = cells.groupBy(*COORDINATE).agg(F.max(F.when(F.col("ts") < since, put)).alias("old"), F.max(put).alias("new"))
+    return (states.where(F.col("old").isNull() | ~F.col("old.value").eqNullSafe(F.col("new.value")))
+            .select(*COORDINATE, F.col("old.value").alias("old_value"), F.col("new.value").alias("new_value")))

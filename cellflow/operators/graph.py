@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellflow.operators.joins import floor_lookup
 from cellflow.operators.ordering import top_k_per_group
 from cellflow.session import work_root
 
@@ -156,3 +157,14 @@ def ancestor_closure(nodes: DataFrame, id_col: str = "id", parent_col: str = "pa
             return known
         known = known.unionByName(further)
         reach *= 2
+
+
+def floor_co_occurrence(edges: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(request, book, item, count)``: :func:`co_occurrence` for items that may be unknown.
+
+    Each distinct ``request`` takes the greatest known item ``<=`` it, named ``book``. One below all
+    items gives no row. Requests with the same book share its counts.
+    """
+    found = floor_lookup(edges.select("dst"), requests, key="dst", probe="request", out="book")
+    counts = co_occurrence(edges, found.select("book")).withColumnRenamed("seed", "book")
+    return found.join(counts, "book").select("request", "book", "item", "count")

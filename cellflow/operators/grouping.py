@@ -61,3 +61,10 @@ def approx_median(pairs: DataFrame, key: str, value: str, accuracy: int = 10000,
     """Approximate median per key from a mergeable quantile sketch (relative rank error about
     ``1 / accuracy``), combined map-side before the shuffle."""
     return pairs.groupBy(key).agg(F.percentile_approx(value, 0.5, accuracy).alias(out))
+
+
+def with_headers(lines: DataFrame, group: str, header: str = "-" * 26) -> DataFrame:
+    """Add a header line at position 0 to each group of ``(group, position, line)``."""
+    heads = lines.select(group).distinct().select(
+        group, F.lit(0).cast("bigint").alias("position"), F.lit(header).alias("line"))
+    return lines.select(group, "position", "line").unionByName(heads)

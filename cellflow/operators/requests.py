@@ -3,7 +3,7 @@ profiling and screening, visitor estimates and key/value text export."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.operators.layout import time_keyed_log
@@ -91,3 +91,38 @@ def approx_visitors(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (requests.where(F.col("cookie").isNotNull())
             .groupBy(F.lower("domain").alias("domain"))
             .agg(F.approx_count_distinct("cookie", rsd).cast("double").alias("visitors")))
+
+
+def client_warnings(requests: DataFrame) -> DataFrame:
+    """``(ip, requests, suspicious)`` of clients that sent a value never seen for its parameter before.
+
+    Values are known from requests labelled ``w``. Counted are requests without a label: all of the
+    client's, and those with an unknown value of a known parameter. The empty address is left out.
+    """
+    profile = param_profile(requests.where(F.col("label") == "w"))
+    unlabelled = dedupe_requests(requests.where(F.col("label").isNull()).select("event_id", "ip", "url"))
+    unknown = (screen_requests(unlabelled, profile).where("label = 'n'").select("event_id").distinct()
+               .withColumn("hit", F.lit(1)))
+    return (unlabelled.where("ip != ''").join(unknown, "event_id", "left").groupBy("ip")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count("hit").alias("suspicious")).where("suspicious > 0"))
+
+
+def sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``(cookie, started, ended, requests)`` per visit: requests no more than ``gap_seconds`` apart.
+
+    Requests within one time slot of that length always share a visit, so each slot is first reduced to
+    one row. A window over a very busy cookie then sees its slots, not its requests.
+    """
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("ts")
+    seen = dedupe_requests(requests.where(F.col("ts").isNotNull() & F.col("cookie").isNotNull())
+                           .select("event_id", "cookie", "ts"))
+    slots = seen.groupBy("cookie", F.floor(at / gap).alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    in_time = Window.partitionBy("cookie").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    visits = (slots.withColumn("begins", F.when(pause <= gap, 0).otherwise(1))
+              .withColumn("visit", F.sum("begins").over(in_time)))
+    return (visits.groupBy("cookie", "visit")
+            .agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("requests"))
+            .drop("visit"))

@@ -76,3 +76,15 @@ def approx_distinct_words_per_file(lines: DataFrame, rsd: float = 0.01) -> DataF
     ``rsd``); sketches merge map-side, so a huge file needs no single-task pass."""
     return (token_rows(lines, keep_file=True).groupBy("file")
             .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
+
+
+def tf_idf(lines: DataFrame) -> DataFrame:
+    """``(word, file, weight)``: occurrences in the file times ``ln(files / files with the word)``.
+
+    Files without any token count as files. A word of every file has weight 0.
+    """
+    files = lines.agg(F.count_distinct("file")).first()[0]
+    tf = term_frequencies(lines)
+    spread = tf.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
+    weight = F.col("count") * F.log(F.lit(files) / F.col("having"))
+    return tf.join(spread, "word").select("word", "file", weight.alias("weight"))

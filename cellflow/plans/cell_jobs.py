@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from cellflow.operators import filters as flt
 from cellflow.operators import layout, stats
-from cellflow.operators.cells import CELL_COLUMNS, current_cells, export_family, put_cells, to_cells, to_rows
+from cellflow.operators.cells import (
+    CELL_COLUMNS,
+    changed_cells,
+    current_cells,
+    export_family,
+    put_cells,
+    to_cells,
+    to_rows,
+)
 from cellflow.operators.ordering import global_positions
 from cellflow.session import read_table, scratch_path
 from cellflow.sources import text_sinks
@@ -58,9 +66,13 @@ def run_scan_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos.select("position", *CELL_COLUMNS)
 
 
+def run_cell_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User cells that are new or hold another value than before 2025-03-07 UTC."""
+    return changed_cells(_cells(spark, data_dir, "user_cells"), UPSERT_CUTOFF_MS)
+
+
 def run_entity_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ``info`` cell per non-null attribute (name, level, parent) of each place, keyed by the place id.
-    One ``info`` cell per non-null attribute (name, level, parent) of each place, keyed by the place id."""
+    """One ``info`` cell per non-null attribute (name, level, parent) of each place, keyed by the place id."""
     places = read_table(spark, data_dir, "place_nodes")
     return to_cells(places, "id", "info", ["name", "level", "parent_id"], ts=0)
 

@@ -94,8 +94,7 @@ def place_hierarchy(places: DataFrame) -> DataFrame:
 
 
 def run_place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the place cell layout: a name cell, one cell per ancestor and one per direct child.
-    Build and store the place cell layout: a name cell, one cell per ancestor and one per direct child."""
+    """Build and store the place cell layout: a name cell, one cell per ancestor and one per direct child."""
     cells = place_hierarchy(_places(spark, data_dir))
     out = scratch_path(spark, "place-hierarchy")
     write_cells(cells.withColumn("ts", F.lit(0).cast("bigint")), out)

@@ -4,8 +4,6 @@ key/value export."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from cellflow.session import read_table, scratch_path
 from cellflow.sources import text_sinks
 from cellflow.sources.cell_tables import bulk_load, read_cells, write_cells
 
-log = logging.getLogger(__name__)
-
 # One-hour window scanned from the time-keyed log: 2025-03-05 12:00 UTC, in epoch milliseconds.
 WINDOW_START_MS = 1741176000000
 WINDOW_MS = 3_600_000
@@ -30,18 +26,16 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log")
 
 
-def ingest_requests(raw: DataFrame, output: str, quarantine: str) -> int:
+def ingest_requests(raw: DataFrame, output: str, quarantine: str) -> None:
     """Write usable requests once per id partitioned by ``day`` (a rerun replaces the same
-    days), unusable rows to ``quarantine``; returns the quarantined count."""
+    days), unusable rows to ``quarantine``, and their number to ``<quarantine>-count``."""
     clean, bad = requests.clean_requests(raw)
     bad.write.mode("overwrite").parquet(quarantine)
-    n = raw.sparkSession.read.parquet(quarantine).count()
-    log.info("unusable requests quarantined: %d", n)
+    text_sinks.write_count(raw.sparkSession, quarantine)
     # Rebalance on the day: adaptive execution sizes the writer tasks and splits a heavy day over
     # several of them, so a day holding most of the rows is not written by a single task.
     (clean.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(output))
-    return n
 
 
 def run_access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +82,20 @@ def run_screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.screen_requests(raw.where(F.col("label").isNull()), profile)
 
 
+def run_client_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses that sent parameter values never seen in reviewed-good traffic."""
+    return requests.client_warnings(_log(spark, data_dir))
+
+
+def run_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each browser's visits, which more than 30 minutes without a request set apart."""
+    return requests.sessions(_log(spark, data_dir))
+
+
 def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the review label from reviewed requests and predict it for held-out reviewed requests."""
+    """Learn the review label from reviewed requests and predict it for held-out reviewed requests.
+
+    The share of right predictions is stored beside them."""
     reviewed = requests.dedupe_requests(_log(spark, data_dir).where(F.col("label").isNotNull()))
     held_out = F.col("event_id") % HOLDOUT_MODULUS == 0
     model = labeling.train_label_model(reviewed.where(~held_out))
@@ -98,7 +104,8 @@ def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
     out = scratch_path(spark, "label-predictions")
     predicted.write.parquet(out)
     stored = spark.read.schema("event_id bigint, predicted string").parquet(out)
-    log.info("held-out accuracy: %.4f", labeling.accuracy(stored, test))
+    accuracy = spark.createDataFrame([(labeling.accuracy(stored, test),)], "accuracy double")
+    accuracy.write.json(out + "-accuracy")
     return stored
 
 

@@ -1,20 +1,18 @@
 """Jobs over positional record lines: ``name score`` files, number files and ``caller callee``
-call logs. Lines that do not parse are quarantined under the output folder and counted."""
+call logs. Lines that do not parse are stored beside the output, with a count of them."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.operators import grouping, records
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, stored
 from cellflow.sources import text_sinks
 from cellflow.sources.lines import load_lines
-
-log = logging.getLogger(__name__)
+from cellflow.sources.text_sinks import write_count
 
 RANGE_SORT_BUCKETS = 4
 RANGE_SORT_MAX = 65223
@@ -24,13 +22,10 @@ def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).select("file", "line")
 
 
-def quarantine(rejected: DataFrame, path: str, name: str = "rejected") -> int:
-    """Write rejected lines (with their file) to ``path`` and return how many there were,
-    counted from the written quarantine output rather than from a second pass over the input."""
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Write rejected lines, with their file, to ``path`` and their number to ``<path>-count``."""
     rejected.select("file", "line").write.parquet(path)
-    n = rejected.sparkSession.read.parquet(path).count()
-    log.info("%s: %d lines set aside in %s", name, n, path)
-    return n
+    write_count(rejected.sparkSession, path)
 
 
 # --- scores -----------------------------------------------------------------------------------
@@ -43,7 +38,7 @@ def score_average_job(spark: SparkSession, inputs: str | Sequence[str], output:
 
 
 def _score_average(spark, good, bad, output):
-    quarantine(bad, output + "-rejected", "score lines rejected")
+    quarantine(bad, output + "-rejected")
     avg = grouping.group_average(good, "name", "score")
     text_sinks.write_kv_text(avg, output, "name", "average")
     back = text_sinks.read_text(spark, output)
@@ -62,20 +57,19 @@ def run_score_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse ``name score`` lines into typed records; lines that do not parse are quarantined."""
     out = scratch_path(spark, "score-records")
     good, bad = records.parse_scores(_lines(spark, data_dir, "score_lines"))
-    quarantine(bad, out + "-rejected", "score lines rejected")
+    quarantine(bad, out + "-rejected")
     good.write.parquet(out)
     return spark.read.schema("file string, name string, score int").parquet(out)
 
 
 def _score_pairs(spark, data_dir, out):
     pairs, bad = records.parse_score_pairs(_lines(spark, data_dir, "score_lines"))
-    quarantine(bad, out + "-rejected", "score pair lines rejected")
+    quarantine(bad, out + "-rejected")
     return pairs
 
 
 def run_scores_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scores of each name in ascending numeric order, from lines holding one or more name-score pairs.
-    All scores of each name in ascending numeric order, from lines holding one or more name-score pairs."""
+    """All scores of each name in ascending numeric order, from lines holding one or more name-score pairs."""
     pairs = _score_pairs(spark, data_dir, scratch_path(spark, "scores-sorted"))
     return grouping.sort_within_key(pairs, "name", "score")
 
@@ -90,7 +84,7 @@ def run_approx_score_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_sort_job(spark: SparkSession, inputs: str | Sequence[str], output: str, fmt: str = "text") -> DataFrame:
     values, bad = records.parse_numbers(load_lines(spark, inputs, fmt))
-    quarantine(bad, output + "-rejected", "number lines rejected")
+    quarantine(bad, output + "-rejected")
     ranked = grouping.global_rank(values, "value")
     ranked.write.parquet(output)
     return spark.read.schema("rank bigint, value bigint").parquet(output)
@@ -100,7 +94,7 @@ def run_numeric_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """All integers of the number files sorted ascending and numbered 1 to n without a single-task sort."""
     out = scratch_path(spark, "numeric-sort")
     values, bad = records.parse_numbers(_lines(spark, data_dir, "number_lines"))
-    quarantine(bad, out + "-rejected", "number lines rejected")
+    quarantine(bad, out + "-rejected")
     return grouping.global_rank(values, "value")
 
 
@@ -115,7 +109,7 @@ def run_range_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_reverse_index_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
                            fmt: str = "text") -> DataFrame:
     """For each callee its callers (each followed by ``|``), as ``callee<TAB>callers`` lines.
-    The skipped-line count is an observed metric of the same job."""
+    Skipped lines go to ``<output>-skipped`` and their number to ``<output>-skipped-count``."""
     return _call_reverse_index(spark, load_lines(spark, inputs, fmt), output)
 
 
@@ -125,7 +119,7 @@ def _call_reverse_index(spark, lines, output):
     index.write.parquet(output + "-rows")
     stored = spark.read.parquet(output + "-rows")
     text_sinks.write_kv_text(stored, output, "callee", "callers")
-    quarantine(skipped, output + "-skipped", "call lines skipped")
+    quarantine(skipped, output + "-skipped")
     return stored.select("callee", "callers")
 
 
@@ -135,8 +129,7 @@ def run_call_reverse_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_split_calls_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each call line unchanged into the output folder named by its first field, then read them back.
-    Write each call line unchanged into the output folder named by its first field, then read them back."""
+    """Write each call line unchanged into the output folder named by its first field, then read them back."""
     out = scratch_path(spark, "calls-by-caller")
     lines = _lines(spark, data_dir, "call_lines")
     text_sinks.split_by_field(lines, out, 0, " ")
@@ -154,3 +147,13 @@ def run_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
      .write.parquet(out))
     return spark.read.schema("caller string, position bigint, line string").parquet(out) \
         .select(F.col("caller").alias("group"), "position", "line")
+
+
+def run_call_report_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report of all calls, written as text: a line of hyphens before each caller's lines, ordered by callee."""
+    calls, _ = records.parse_calls(_lines(spark, data_dir, "call_lines"))
+    report = stored(grouping.with_headers(grouping.secondary_sort(calls, "caller", "callee"), "caller"), "call-report")
+    order = ["caller", "position"]
+    text_sinks.write_lines(report.repartitionByRange(*order).sortWithinPartitions(*order),
+                           scratch_path(spark, "call-report-text"))
+    return report

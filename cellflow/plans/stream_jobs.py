@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.session import read_table, scratch_path, table_path
 from cellflow.streaming import jobs
-from cellflow.streaming.batch_table import read_latest
+from cellflow.streaming.batch_table import read_latest, read_merged
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,6 +36,12 @@ def run_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest(spark, path, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"])
 
 
+def run_friend_list_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's newest friend list, from a stream of saved lists in any order."""
+    path = _run(jobs.start_friend_lists, spark, data_dir, "friend_puts", "stream-friend-lists")
+    return read_merged(spark, path, jobs.FRIENDS_SCHEMA)
+
+
 def run_domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per domain per minute from the request stream; late requests update their own minute."""
     path = _run(jobs.start_domain_traffic, spark, data_dir, "access_log", "stream-domain-traffic")
@@ -45,4 +51,4 @@ def run_domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cell_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of user puts to a stored cell table so it always holds the latest value per cell."""
     path = _run(jobs.start_cell_upsert, spark, data_dir, "user_cells", "stream-cell-upsert")
-    return read_latest(spark, path, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"])
+    return read_merged(spark, path, jobs.CELL_SCHEMA)

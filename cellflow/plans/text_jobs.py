@@ -115,6 +115,11 @@ def run_top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_words_per_file(_doc_lines(spark, data_dir), 10)
 
 
+def run_tf_idf_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How characteristic each token is of each file, for ranking files that match a search."""
+    return text.tf_idf(_doc_lines(spark, data_dir))
+
+
 def run_approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct tokens per file (HyperLogLog++)."""
     return text.approx_distinct_words_per_file(_doc_lines(spark, data_dir))

@@ -96,9 +96,11 @@ def bulk_load(df: DataFrame, path: str, id_col: str, key_format: str, family: st
     """Parallel load of one cell per distinct id under a formatted row key.
 
     Ids are de-duplicated (each written exactly once), then range-partitioned into disjoint id
-    slices, one writer per slice, sorted by key inside each file.
+    slices, one writer per slice, sorted by key inside each file. Binary values stay binary; others
+    become text.
     """
-    keyed = (df.select(F.col(id_col).alias("_id"), F.col(value).cast("string").alias("value"))
+    kind = "binary" if df.schema[value].dataType.typeName() == "binary" else "string"
+    keyed = (df.select(F.col(id_col).alias("_id"), F.col(value).cast(kind).alias("value"))
              .dropDuplicates(["_id"]))
     cells = keyed.select(F.format_string(key_format, F.col("_id")).alias("row_key"),
                          F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
@@ -106,4 +108,4 @@ def bulk_load(df: DataFrame, path: str, id_col: str, key_format: str, family: st
     sliced = (cells.repartitionByRange(partitions, "_id") if partitions
               else cells.repartitionByRange("_id"))
     sliced.sortWithinPartitions("row_key").drop("_id").write.mode(mode).parquet(path)
-    return read_cells(cells.sparkSession, path)
+    return df.sparkSession.read.schema(cells_schema(kind)).parquet(path)

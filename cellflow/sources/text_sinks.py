@@ -71,3 +71,8 @@ def split_by_field(lines: DataFrame, path: str, index: int = 0, sep: str = " ",
 
 def _escape(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
+def write_count(spark: SparkSession, path: str) -> None:
+    """Write the number of rows stored at ``path`` to ``<path>-count``, as ``{"rows": n}``."""
+    spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").json(path + "-count")

@@ -1,4 +1,5 @@
-"""Streaming jobs: word counts, request-log ingest, per-minute domain traffic and cell upserts.
+"""Streaming jobs: word counts, request-log ingest, per-minute domain traffic, cell upserts and
+friend lists.
 
 Each ``start_*`` function takes a streaming DataFrame, a table folder and a checkpoint folder,
 starts the query and returns it; callers choose the trigger (``available_now`` processes what
@@ -7,18 +8,22 @@ has arrived and stops, which is also how a stopped job is resumed).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellflow.functions.text import tokens
-from cellflow.operators.cells import CELL_COLUMNS, COORDINATE
+from cellflow.operators.cells import CELL_COLUMNS, current_cells
+from cellflow.operators.people import latest_lists
 from cellflow.operators.requests import request_log_cells
-from cellflow.streaming.batch_table import batch_writer
+from cellflow.streaming.batch_table import batch_writer, merge_writer
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
 TRAFFIC_SCHEMA = "domain string, minute timestamp, requests bigint"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, ts bigint"
+FRIENDS_SCHEMA = "person_id bigint, friends array<bigint>, ts bigint"
 
 
 def read_stream(spark: SparkSession, folder: str, name_glob: str | None, schema,
@@ -32,9 +37,9 @@ def read_stream(spark: SparkSession, folder: str, name_glob: str | None, schema,
     return r.parquet(folder)
 
 
-def _start(df: DataFrame, table: str, checkpoint: str, mode: str, available_now: bool,
+def _start(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool,
            name: str | None) -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(table))
+    w = (df.writeStream.outputMode(mode).foreachBatch(write)
          .option("checkpointLocation", checkpoint))
     if name:
         w = w.queryName(name)
@@ -47,7 +52,7 @@ def start_word_count(lines: DataFrame, table: str, checkpoint: str, available_no
     """Running token counts; each batch writes the new totals of the words it touched."""
     counts = (lines.select(F.explode(tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return _start(counts, table, checkpoint, "update", available_now, name)
+    return _start(counts, batch_writer(table), checkpoint, "update", available_now, name)
 
 
 def start_log_ingest(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -62,7 +67,8 @@ def start_log_ingest(requests: DataFrame, table: str, checkpoint: str, available
         src = src.withWatermark("ts", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
     else:
         src = src.dropDuplicates(["event_id"])
-    return _start(request_log_cells(src, distinct=True), table, checkpoint, "append", available_now, name)
+    return _start(request_log_cells(src, distinct=True), batch_writer(table), checkpoint, "append", available_now,
+                  name)
 
 
 def start_domain_traffic(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -72,13 +78,25 @@ def start_domain_traffic(requests: DataFrame, table: str, checkpoint: str, avail
     counts = (requests.where(F.col("ts").isNotNull()).dropDuplicates(["event_id"])
               .groupBy(F.lower("domain").alias("domain"), F.date_trunc("minute", "ts").alias("minute"))
               .agg(F.count(F.lit(1)).alias("requests")))
-    return _start(counts, table, checkpoint, "update", available_now, name)
+    return _start(counts, batch_writer(table), checkpoint, "update", available_now, name)
 
 
 def start_cell_upsert(puts: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                      name: str | None = None) -> StreamingQuery:
-    """Latest put per cell (greatest ts, then greatest value) whatever the arrival order; each
-    batch writes the new current value of the cells it touched."""
-    latest = (puts.groupBy(*COORDINATE).agg(F.max(F.struct("ts", "value")).alias("_m"))
-              .select(*COORDINATE, F.col("_m.value").alias("value"), F.col("_m.ts").alias("ts")))
-    return _start(latest.select(*CELL_COLUMNS), table, checkpoint, "update", available_now, name)
+                      name: str | None = None, start: DataFrame | None = None) -> StreamingQuery:
+    """Merge each batch of puts into the stored table, at first ``start``. The greatest ``ts`` of a cell
+    wins, then the greatest value, whatever the arrival order."""
+    def merge(cells: DataFrame, batch: DataFrame) -> DataFrame:
+        return current_cells(cells.select(*CELL_COLUMNS).unionByName(batch.select(*CELL_COLUMNS)))
+
+    return _start(puts, merge_writer(table, CELL_SCHEMA, merge, start), checkpoint, "append", available_now, name)
+
+
+def start_friend_lists(saves: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                       name: str | None = None) -> StreamingQuery:
+    """Keep each person's newest friend list. A save may arrive in several batches, and late or repeated
+    saves change nothing."""
+    def merge(lists: DataFrame, batch: DataFrame) -> DataFrame:
+        known = lists.select("person_id", F.explode_outer("friends").alias("friend_id"), "ts")
+        return latest_lists(known.unionByName(batch.select("person_id", "friend_id", "ts")))
+
+    return _start(saves, merge_writer(table, FRIENDS_SCHEMA, merge), checkpoint, "append", available_now, name)

@@ -24,6 +24,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, bytearray):
+        return bytes(v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (list, tuple)):

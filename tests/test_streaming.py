@@ -1,10 +1,13 @@
 import os
 
+from pyspark.sql import functions as F
+
 from cellflow.plans import stream_jobs
 from cellflow.operators import text
 from cellflow.operators.cells import current_cells
+from cellflow.operators.requests import request_log_cells
 from cellflow.streaming import jobs
-from cellflow.streaming.batch_table import read_latest
+from cellflow.streaming.batch_table import read_batches, read_latest, read_merged
 
 from .conftest import as_set
 
@@ -41,7 +44,7 @@ def test_cell_upsert_stream_ignores_arrival_order(spark, small_dir, scratch):
     table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
     stream = jobs.read_stream(spark, src, None, puts.schema, max_files_per_trigger=1)
     jobs.start_cell_upsert(stream, table, ck).awaitTermination()
-    got = as_set(read_latest(spark, table, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"]))
+    got = as_set(read_merged(spark, table, jobs.CELL_SCHEMA))
     assert got == as_set(current_cells(puts))
 
 
@@ -50,3 +53,43 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, scratch):
     lines.repartition(3).write.parquet(f"{scratch}/doc_lines.parquet")
     assert sorted((r.word, r["count"]) for r in stream_jobs.run_streaming_word_count(spark, scratch).collect()) == [
         ("a", 3), ("b", 2)]
+
+
+def _drop_file(spark, folder, number, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{number}")
+
+
+def test_cells_are_merged_into_an_existing_table_across_restarts(spark, scratch):
+    start = spark.createDataFrame([("r", "f", "old", "kept", 5), ("r", "f", "q", "first", 1)], jobs.CELL_SCHEMA)
+    table, ck = scratch + "/table", scratch + "/ck"
+    for n, rows in enumerate([[("r", "f", "q", "newest", 9)], [("r", "f", "q", "late", 3), ("s", "f", "q", "", 1)]]):
+        _drop_file(spark, scratch + "/src", n, rows, jobs.CELL_SCHEMA)
+        stream = jobs.read_stream(spark, scratch + "/src/*", None, jobs.CELL_SCHEMA)
+        jobs.start_cell_upsert(stream, table, ck, start=start).awaitTermination()
+    assert as_set(read_merged(spark, table, jobs.CELL_SCHEMA)) == [
+        ("r", "f", "old", "kept", 5), ("r", "f", "q", "newest", 9), ("s", "f", "q", "", 1)]
+
+
+def test_friend_lists_join_parts_of_a_save_and_ignore_late_ones(spark, scratch):
+    schema, table, ck = "person_id long, friend_id long, ts long", scratch + "/table", scratch + "/ck"
+    saves = [[(1, 2, 5), (3, None, 1)], [(1, 4, 5), (1, 9, 2)], [(1, 2, 5), (3, 8, 0)]]
+    for n, rows in enumerate(saves):
+        _drop_file(spark, scratch + "/src", n, rows, schema)
+        stream = jobs.read_stream(spark, scratch + "/src/*", None, schema)
+        jobs.start_friend_lists(stream, table, ck).awaitTermination()
+    assert as_set(read_merged(spark, table, jobs.FRIENDS_SCHEMA)) == [(1, [2, 4], 5), (3, [], 1)]
+
+
+def test_log_streams_count_redelivered_and_late_requests_once(spark, small_dir, scratch):
+    log = spark.read.parquet(f"{small_dir}/access_log.parquet")
+    late = log.orderBy("event_id").limit(300)
+    table, cells, ck = scratch + "/traffic", scratch + "/cells", scratch + "/ck"
+    for n, rows in enumerate([log.orderBy(F.desc("event_id")).limit(700), log, late]):
+        rows.coalesce(1).write.parquet(f"{scratch}/src/{n}")
+        stream = jobs.read_stream(spark, scratch + "/src/*", None, log.schema)
+        jobs.start_domain_traffic(stream, table, ck + "-traffic").awaitTermination()
+        jobs.start_log_ingest(stream, cells, ck + "-cells").awaitTermination()
+    traffic = read_latest(spark, table, jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
+    timed = log.where("ts is not null").select("event_id").distinct().count()
+    assert traffic.agg(F.sum("requests")).first()[0] == timed
+    assert as_set(read_batches(spark, cells, jobs.CELL_SCHEMA).drop("batch_id")) == as_set(request_log_cells(log))
