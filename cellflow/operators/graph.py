@@ -168,3 +168,48 @@ def floor_co_occurrence(edges: DataFrame, requests: DataFrame) -> DataFrame:
     found = floor_lookup(edges.select("dst"), requests, key="dst", probe="request", out="book")
     counts = co_occurrence(edges, found.select("book")).withColumnRenamed("seed", "book")
     return found.join(counts, "book").select("request", "book", "item", "count")
+
+
+def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """``(id, rank)``: importance of every node of ``links (src, dst)``; links from important nodes weigh more.
+
+    A node passes ``damping`` of its rank on, in equal parts along its distinct links. The rest, and what
+    nodes without links would pass on, is spread over all nodes. Ranks add up to 1.
+
+    Each round moves what the last one brought a node one link further. If a round brings every node
+    between ``low`` and ``high`` times what the last one did, so does each later round. The sum of all
+    later rounds is thus known within bounds, and rounds end once these lie within ``tolerance`` of
+    every rank.
+    """
+    work_root(links.sparkSession)
+    ends = links.select("src", "dst").distinct()
+    degrees = ends.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    shares = ends.join(degrees, "src").select(
+        F.col("src").alias("id"), "dst", (F.lit(damping) / F.col("degree")).alias("share")).checkpoint()
+    ids = shares.select("id").union(shares.select("dst")).distinct()
+    nodes = ids.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("moved")).checkpoint()
+    later = None
+    while later is None:
+        brought = (shares.join(nodes.where("moved > 0").select("id", "moved"), "id")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("moved")).alias("new")))
+        new = F.coalesce("new", F.lit(0.0))
+        nodes = nodes.join(brought, "id", "left").select(
+            "id", (F.col("total") + new).alias("total"), new.alias("moved"), F.col("moved").alias("before")).checkpoint()
+        later = _later_rounds(nodes, damping, tolerance)
+    value = F.col("total") + later * F.col("moved")
+    whole = nodes.agg(F.sum(value)).first()[0] or 1.0
+    return nodes.select("id", (value / whole).alias("rank"))
+
+
+def _later_rounds(nodes: DataFrame, damping: float, tolerance: float) -> float | None:
+    """What all later rounds bring, as a multiple of the last one, or None if it is not yet known well enough."""
+    ratio = F.when(F.col("before") > 0, F.col("moved") / F.col("before"))
+    low, high, weight, moved = nodes.agg(
+        F.min(ratio), F.max(F.when(F.col("before") > 0, ratio).when(F.col("moved") > 0, float("inf"))),
+        F.max(F.col("moved") / F.col("total")), F.sum("moved")).first()
+    if not moved or moved * damping / (1 - damping) <= tolerance:
+        return 0.0
+    if high >= 1:
+        return None
+    least, most = low / (1 - low), high / (1 - high)
+    return (least + most) / 2 if weight * (most - least) / 2 <= tolerance else None

@@ -1,5 +1,5 @@
-"""Jobs over the reader-book relation (``reading_cells``: row key = reader, qualifier = book)
-and over the place hierarchy (``place_nodes``)."""
+"""Jobs over the reader-book relation (``reading_cells``: row key = reader, qualifier = book), the
+place hierarchy (``place_nodes``) and the network of phone calls (``call_lines``)."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellflow.operators import graph
 from cellflow.operators.cells import current_cells
+from cellflow.operators.records import parse_calls
 from cellflow.session import read_table, scratch_path
 from cellflow.sources.cell_tables import read_cells, write_cells
 
@@ -122,3 +123,13 @@ def run_place_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (places.select("id", "level").join(depth, "id", "left").join(below, "id", "left")
             .select("id", "level", F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
                     F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
+
+
+def run_caller_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every phone number in the network of who calls whom, however often they call.
+
+    Lines without both numbers are left out. Each rank is exact to 0.1%, and they add up to 1.
+    """
+    calls, _ = parse_calls(read_table(spark, data_dir, "call_lines"))
+    links = calls.where("caller != '' and callee != ''").select(F.col("caller").alias("src"), F.col("callee").alias("dst"))
+    return graph.link_rank(links).select(F.col("id").alias("number"), "rank")

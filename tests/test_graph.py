@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 
 from cellflow.operators import graph
-from cellflow.plans.graph_jobs import place_hierarchy
+from cellflow.plans.graph_jobs import place_hierarchy, run_caller_rank
 
 from .conftest import as_set
 
@@ -64,3 +65,39 @@ def test_deep_hierarchy(spark):
     closure = graph.ancestor_closure(nodes)
     assert closure.count() == 1200 * 1199 // 2
     assert closure.where("distance != id - ancestor").count() == 0
+
+
+def exact_ranks(links):
+    nodes = sorted({n for link in links for n in link})
+    place, n = {v: i for i, v in enumerate(nodes)}, len(nodes)
+    moves = np.zeros((n, n))
+    for a, b in set(links):
+        moves[place[b], place[a]] = 1
+    out = moves.sum(0)
+    moves = np.where(out > 0, moves / np.maximum(out, 1), 1 / n)
+    return dict(zip(nodes, np.linalg.solve(np.eye(n) - 0.85 * moves, np.full(n, 0.15 / n)), strict=True))
+
+
+@pytest.mark.parametrize("links", [
+    [("a", "b"), ("a", "b"), ("b", "a"), ("c", "a"), ("c", "c"), ("d", "e")],
+    [(f"n{i}", "hub") for i in range(30)] + [("hub", f"n{i}") for i in range(30)],   # ranks swing to and fro
+    [(f"n{i:02}", f"n{i + 1:02}") for i in range(40)],                               # ends in a node without links
+    [(f"n{i}", f"n{i * i * k % 97}") for i in range(97) for k in (1, 2, 5)],
+    [("only", "only")],
+])
+def test_link_rank_matches_the_linear_system(spark, links):
+    got = dict(as_set(graph.link_rank(edges(spark, links))))
+    want = exact_ranks(links)
+    assert got.keys() == want.keys() and abs(sum(got.values()) - 1) < 1e-9
+    assert max(abs(got[v] / want[v] - 1) for v in want) < 1e-3
+
+
+def test_caller_rank(spark, small_dir):
+    lines = [line.split(" ") for line, in spark.read.parquet(f"{small_dir}/call_lines.parquet").select("line").collect()]
+    want = exact_ranks([(f[0], f[1]) for f in lines if len(f) > 1 and f[0] and f[1]])
+    got = dict(as_set(run_caller_rank(spark, small_dir)))
+    assert got.keys() == want.keys() and max(abs(got[v] / want[v] - 1) for v in want) < 1e-3
+
+
+def test_link_rank_of_no_links(spark):
+    assert graph.link_rank(edges(spark, [])).count() == 0
