@@ -194,7 +194,8 @@ def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("moved")).alias("new")))
         new = F.coalesce("new", F.lit(0.0))
         nodes = nodes.join(brought, "id", "left").select(
-            "id", (F.col("total") + new).alias("total"), new.alias("moved"), F.col("moved").alias("before")).checkpoint()
+            "id", (F.col("total") + new).alias("total"), new.alias("moved"),
+            F.col("moved").alias("before")).checkpoint()
         later = _later_rounds(nodes, damping, tolerance)
     value = F.col("total") + later * F.col("moved")
     whole = nodes.agg(F.sum(value)).first()[0] or 1.0

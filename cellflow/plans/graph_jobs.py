@@ -131,5 +131,5 @@ def run_caller_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines without both numbers are left out. Each rank is exact to 0.1%, and they add up to 1.
     """
     calls, _ = parse_calls(read_table(spark, data_dir, "call_lines"))
-    links = calls.where("caller != '' and callee != ''").select(F.col("caller").alias("src"), F.col("callee").alias("dst"))
+    links = calls.where("caller != '' and callee != ''").withColumnsRenamed({"caller": "src", "callee": "dst"})
     return graph.link_rank(links).select(F.col("id").alias("number"), "rank")
