@@ -115,6 +115,7 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
     or through others, and ``n_links``, the number of documents similar to it. Equal texts are linked;
     null counts as the empty text. A text shorter than a shingle is one shingle of all its words. Each
     link is found with a probability of ``recall`` or more, and none below the similarity is reported.
+    A document without an id is linked to equal texts only; its ``class_id`` is null if none has an id.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("id"),
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

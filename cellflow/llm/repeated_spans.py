@@ -68,8 +68,9 @@ def _suffixes(span: int, gram: int):
             starts, chosen, _ = window_minima(words, gram, span)
             grams = batch.column("grams")
             shared = np.zeros(len(words.hashes) + 1, bool)
-            shared[grams.flatten().to_numpy(False)
-                   + np.repeat(words.first[:-1], grams.value_lengths().to_numpy(False))] = True
+            lengths = grams.value_lengths().to_numpy(False)
+            at = grams.flatten().to_numpy(False) + np.repeat(words.first[:-1], lengths)
+            shared[at[at < np.repeat(words.first[1:], lengths)]] = True
             starts = starts[shared[chosen]]
             text = words.text_of()[starts]
             yield _rows(gram_hashes(words, span)[0][starts], batch.column("id").to_numpy(False)[text],
@@ -86,6 +87,7 @@ def _cut(span: int):
                 total.append(len(words))
                 if starts.is_valid:
                     starts = starts.values.to_numpy(False)
+                    starts = starts[starts + span <= len(words)]
                     change = np.zeros(len(words) + 1, np.int64)
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + span, -1)
@@ -93,8 +95,8 @@ def _cut(span: int):
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept_text"])
+                [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
     return cut
 
 
@@ -105,17 +107,19 @@ def remove_repeated_spans(documents: DataFrame, span: int = SPAN_WORDS, gram: in
     anything but ASCII white space. All occurrences of a repeated sequence go, the first one too, and
     all are judged on the texts as given. Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept_text``, the other words joined by single spaces. A null text counts as empty and a text
-    shorter than ``span`` words is kept whole.
+    shorter than ``span`` words is kept whole. Documents without an id are judged like others, and so is a
+    row that is given twice. If different texts share an id, each also loses the words at the places of
+    the others' repeated sequences.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    docs = documents.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text)).alias("id"), text.alias("text"))
     prefixes = repeated(docs.mapInArrow(_prefix_ends(span, gram), _OCCURRENCE), ["id", "at"])
     shared = prefixes.groupBy("id").agg(F.collect_list("at").alias("grams"))
     # Both joins take all documents by id, so Spark shuffles the texts once and uses them twice.
     suffixes = docs.join(shared, "id", "left").mapInArrow(_suffixes(span, gram), _OCCURRENCE)
     starts = repeated(suffixes, ["id", "at"]).groupBy("id").agg(F.collect_list("at").alias("starts"))
-    cut = docs.join(starts, "id", "left").mapInArrow(
-        _cut(span), "id long, n_words long, n_removed long, kept_text string")
-    return cut.withColumnRenamed("id", "doc_id")
+    return docs.join(starts, "id", "left").mapInArrow(
+        _cut(span), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def run_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:

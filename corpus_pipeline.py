@@ -30,9 +30,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = similar_documents(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates, and all without an id."""
+    others = similar_documents(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

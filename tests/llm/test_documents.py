@@ -84,6 +84,19 @@ def test_repeated_spans(documents):
         assert row.kept_text == " ".join(kept)
 
 
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, BASE), (None, prose(50)), (None, None), (1, BASE), (1, BASE), (2, prose(60)), (2, prose(9))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spans = repeated_spans.remove_repeated_spans(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in spans) == [
+        (0, 0, 0), (0, 50, 0), (0, 120, 120), (1, 120, 120), (1, 120, 120), (2, 9, 0), (2, 60, 0)]
+    similar = ngram_join.similar_documents(docs).collect()
+    assert len(similar) == len(rows) and {r.class_id for r in similar if r.doc_id == 1} == {1}
+    items = spark.createDataFrame([(None, BASE)], "item_id long, text string")
+    hits = benchmark_overlap.benchmark_overlap(spark, docs, items).collect()
+    assert len(hits) == len(rows) and [r.n_hit for r in hits if r.doc_id == 1] == [120, 120]
+
+
 def test_benchmark_overlap(spark, documents):
     items = spark.createDataFrame([(1, " ".join(BASE.split()[5:20]).upper()), (2, "One, two"), (3, None), (4, "...")],
                                   "item_id long, text string")
