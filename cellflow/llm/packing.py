@@ -8,6 +8,7 @@ number each, then give every task its offset in the whole stream.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -40,6 +41,10 @@ def _encoder(ranks: str):
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encode = tiktoken.Encoding("ranks", pat_str=_SPLITS, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as tokenizer:
+        added = {token["content"]: token["id"].to_bytes(4, "little") for token in json.load(tokenizer)["added_tokens"]}
+    # Where several added tokens start at one place, the longest counts.
+    split = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})").split
 
     class Remembered(dict):
         def __missing__(self, piece: str) -> bytes:
@@ -49,7 +54,13 @@ def _encoder(ranks: str):
             return ids
 
     known = Remembered()
-    return lambda text: b"".join(map(known.__getitem__, _PIECES.findall(text)))
+
+    def encode_text(text: str) -> bytes:
+        # Every second part is an added token.
+        return b"".join(added[part] if i % 2 else b"".join(map(known.__getitem__, _PIECES.findall(part)))
+                        for i, part in enumerate(split(text)))
+
+    return encode_text
 
 
 def _tokenise(ranks: str, end: int):
@@ -75,10 +86,12 @@ def pack_documents(spark: SparkSession, documents: DataFrame, ranks: str, length
     """Cut the documents' token stream into sequences of ``length`` tokens, one row per piece.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. ``ranks`` is the file of the byte-level
-    vocabulary. Each document is its text's tokens and then the token ``end``, so a null or empty
-    text still gives that one token. Returns ``sequence_id``, ``offset`` (in the sequence),
-    ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens`` and ``ids``, the piece's
-    tokens as little-endian unsigned 32-bit integers. Only the last sequence may be shorter.
+    vocabulary. The tokenizer's ``.json`` file of the same name lies beside it and lists the added
+    tokens, such as ``<|endoftext|>``, which keep their own ids where a text holds them. Each document
+    is its text's tokens and then the token ``end``, so a null or empty text still gives that one
+    token. Returns ``sequence_id``, ``offset`` (in the sequence), ``doc_id``, ``start`` (in the
+    document), ``length``, ``doc_tokens`` and ``ids``, the piece's tokens as little-endian unsigned
+    32-bit integers. Only the last sequence may be shorter.
     """
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     schema = docs.select("doc_id", F.lit(0).alias("task"), F.lit(0).cast("long").alias("start"),

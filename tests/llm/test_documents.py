@@ -170,8 +170,8 @@ def test_packing(spark, documents):
 
     vocabulary = packing.vocabulary_file()
     tokenizer = Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*TEXTS[:9], "a  \n b   c d  ", "<|endoftext|> it's 12,5"]
+    texts = [*TEXTS[:9], "a  \n b   c d  ", "<|endoftext|> it's 12,5",
+             "x  <|endoftext|><|endoftext|> y <|endoftext"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = packing.pack_documents(spark, docs, vocabulary, length=64).orderBy("sequence_id", "offset").collect()
     pieces, at = {}, 0
