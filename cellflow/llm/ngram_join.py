@@ -96,7 +96,8 @@ def _compare(shingle: int, similarity: float):
             common += has @ has.T
         linked = common >= similarity * (size[:, None] + size[None] - common) - 1e-9
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
+        # Either block may be empty, so the pair of blocks tells whether links within one count here.
+        if table.column("low")[0] != table.column("high")[0]:
             linked &= block[:, None] != block[None]
         label, before = ids.copy(), None
         while before is None or (label != before).any():

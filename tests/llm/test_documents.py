@@ -71,6 +71,15 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert found == {i: (0, n) for i, n in enumerate(links)} and sum(links)
 
 
+def test_links_are_counted_once_if_a_block_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_WORDS", 200)
+    docs = spark.createDataFrame([(i, f"{BASE} {end}") for i, end in enumerate("ab")], "doc_id long, text string")
+    # The group takes two blocks, and the hashes of both ids put them into the first.
+    assert [r.block for r in docs.select(F.expr("pmod(xxhash64(doc_id), 2)").alias("block")).collect()] == [0, 0]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.similar_documents(docs).collect()}
+    assert found == {0: (0, 1), 1: (0, 1)}
+
+
 def test_repeated_spans(documents):
     words = {i: (t or "").split() for i, t in enumerate(TEXTS)}
     seen = {}
