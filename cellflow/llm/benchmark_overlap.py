@@ -74,8 +74,9 @@ def _extend(span: int):
                         names[i].append(item["item"])
                 hit[i] = np.count_nonzero(np.cumsum(covered[:-1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(words.counts(), pa.int64()), pa.array(hit),
-                 pa.array([sorted(set(x)) for x in names], pa.list_(pa.string()))], ["id", "n_words", "n_hit", "items"])
+                [batch.column("doc_id"), pa.array(words.counts(), pa.int64()), pa.array(hit),
+                 pa.array([sorted(set(x)) for x in names], pa.list_(pa.string()))],
+                ["doc_id", "n_words", "n_hit", "items"])
     return extend
 
 
@@ -85,11 +86,15 @@ def benchmark_overlap(spark: SparkSession, documents: DataFrame, benchmark: Data
 
     Takes ``documents (doc_id, text)`` and ``benchmark (item_id, text)``; other columns are ignored.
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z as a-z. An item shorter
-    than ``span`` words is looked for as a whole. Returns for each document ``n_words``, ``n_hit`` (its
-    words inside shared passages) and ``items``, the sorted ids of the items it shares them with, as
-    text. Null texts have no words; a null item id counts as the empty text.
+    than ``span`` words is looked for as a whole. Returns one row for each document, also for those
+    without an id or with a repeated one: ``doc_id``, ``n_words``, ``n_hit`` (its words inside shared
+    passages) and ``items``, the sorted ids of the items it shares them with, as text. Null texts have
+    no words; a null item id counts as the empty text.
     """
-    docs = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
+    # Candidates find their document by this hash, which exists without an id too. Documents that share
+    # it share their candidates, and each is then compared by its own words.
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    docs = documents.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("id", key)
     items = (benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
                               F.col("text").cast("string").alias("text")).where("text is not null")
              .distinct().select(F.struct("item", "text").alias("id"), "text"))
@@ -106,12 +111,13 @@ def benchmark_overlap(spark: SparkSession, documents: DataFrame, benchmark: Data
         table[mark.word] = mark.bits
     filter_bits = spark.sparkContext.broadcast(table.tobytes())
 
-    found = docs.mapInArrow(_fingerprints(span, gram, lengths, False, filter_bits), docs.select(row, "id").schema)
+    found = docs.select("id", "text").mapInArrow(
+        _fingerprints(span, gram, lengths, False, filter_bits), docs.select(row, "id").schema)
     pairs = found.distinct().join(wanted.withColumnRenamed("id", "item"), "key").select("id", "item").distinct()
     candidates = pairs.groupBy("id").agg(F.collect_list("item").alias("items"))
-    result = docs.select(F.col("id"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+    result = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                          F.array(F.lit("")).alias("items")).schema
-    return docs.join(candidates, "id", "left").mapInArrow(_extend(span), result).withColumnRenamed("id", "doc_id")
+    return docs.join(candidates, "id", "left").mapInArrow(_extend(span), result)
 
 
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

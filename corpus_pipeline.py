@@ -37,8 +37,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words, or all words, of a benchmark item."""
-    overlap = benchmark_overlap(spark, docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # The whole row stands for the id, so that each row is judged by its own text.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    return benchmark_overlap(spark, rows, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select("doc_id.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellflow.llm import (
     benchmark_overlap,
     fingerprints,
@@ -103,7 +104,17 @@ def test_missing_and_repeated_ids(spark):
     assert len(similar) == len(rows) and {r.class_id for r in similar if r.doc_id == 1} == {1}
     items = spark.createDataFrame([(None, BASE)], "item_id long, text string")
     hits = benchmark_overlap.benchmark_overlap(spark, docs, items).collect()
-    assert len(hits) == len(rows) and [r.n_hit for r in hits if r.doc_id == 1] == [120, 120]
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in hits) == [
+        (0, 0, 0), (0, 50, 0), (0, 120, 120), (1, 120, 120), (1, 120, 120), (2, 9, 0), (2, 60, 0)]
+
+
+def test_benchmark_text_is_dropped_without_an_id(spark, scratch):
+    spark.createDataFrame([(1, BASE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, BASE, "a"), (None, "clean", "a"), (None, None, "a"), (1, BASE, "a"), (1, "clean", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_benchmark_text(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
 
 
 def test_benchmark_overlap(spark, documents):
