@@ -14,7 +14,7 @@ from cellflow.llm.ngram_join import similar_documents
 from cellflow.llm.packing import pack_documents, vocabulary_file
 from cellflow.llm.site_lines import drop_site_boilerplate
 from cellflow.llm.toxicity import THRESHOLD, is_held_out, score_toxicity, train_toxicity
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +30,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all without an id."""
-    others = similar_documents(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id, if any has one.
+
+    Rows get keys of their own, so a row given twice or without an id is a document like any other.
+    """
+    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    classes = similar_documents(keyed.select(F.col("row").alias("doc_id"), "text"))
+    first = (keyed.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
+             .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
+    return keyed.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ def test_missing_and_repeated_ids(spark):
         (0, 0, 0), (0, 50, 0), (0, 120, 120), (1, 120, 120), (1, 120, 120), (2, 9, 0), (2, 60, 0)]
 
 
+def test_one_document_of_each_group_stays(spark):
+    other, lone = prose(50), prose(60)
+    rows = [(None, BASE), (7, BASE), (3, BASE), (3, BASE), (None, other), (None, other), (5, lone), (5, "few words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, BASE), (None, other), (5, lone), (5, "few words")], key=str)
+
+
 def test_benchmark_text_is_dropped_without_an_id(spark, scratch):
     spark.createDataFrame([(1, BASE)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     rows = [(None, BASE, "a"), (None, "clean", "a"), (None, None, "a"), (1, BASE, "a"), (1, "clean", "b")]
