@@ -174,6 +174,18 @@ def test_licences(spark):
         (0, 1, "MIT"), (4, 0, "GPL")]
 
 
+def test_licence_paragraphs_and_related_families(spark):
+    # Names and years are made up for the test.
+    lines = [(text, family) for family, texts in licences.TEMPLATES.items() for text in texts]
+    lines += [("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA"),
+              ("Creative Commons Attribution 4.0 International License", "CC-BY"),
+              ("Copyright (c) 2021 Example Widgets and Sons Incorporated. All rights reserved.", "all-rights-reserved"),
+              ("All rights to the film were sold.", None), (prose(12), None)]
+    docs = spark.createDataFrame([(0, "\n".join(text for text, _ in lines)), (1, prose(200))], "doc_id long, text string")
+    found = {(r.doc_id, r.line): r.family for r in licences.find_licences(docs).collect()}
+    assert found == {(0, i): family for i, (_, family) in enumerate(lines) if family}
+
+
 def test_toxicity(spark):
     # Insults made up for the test.
     clean = [f"{prose(30)}" for _ in range(60)]
