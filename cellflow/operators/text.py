@@ -88,3 +88,19 @@ def tf_idf(lines: DataFrame) -> DataFrame:
     spread = tf.groupBy("word").agg(F.count(F.lit(1)).alias("having"))
     weight = F.col("count") * F.log(F.lit(files) / F.col("having"))
     return tf.join(spread, "word").select("word", "file", weight.alias("weight"))
+
+
+def unanswered(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct values of ``text`` whose tokens no single file holds all of; texts without a token are left out.
+
+    A file that answers a text holds its rarest token, so only the files of that one are looked at.
+    """
+    asked = texts.select("text").distinct().select("text", F.explode(F.array_distinct(tokens("text"))).alias("word"))
+    held = token_rows(lines, keep_file=True).distinct().join(asked.select("word").distinct(), "word", "left_semi")
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    rarest = (asked.join(spread, "word", "left").groupBy("text")
+              .agg(F.min(F.struct(F.coalesce("files", F.lit(0)).alias("files"), "word")).alias("rarest"), F.count(F.lit(1)).alias("needed")))
+    near = rarest.select("text", "needed", F.col("rarest.word").alias("word")).join(held, "word").select("text", "needed", "file")
+    answered = (near.join(asked, "text").join(held, ["word", "file"], "left_semi").groupBy("text", "file", "needed")
+                .agg(F.count(F.lit(1)).alias("found")).where("found = needed"))
+    return rarest.select("text").join(answered, "text", "left_anti")

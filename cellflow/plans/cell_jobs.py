@@ -58,6 +58,14 @@ def run_write_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
                        if_exists="error", path=scratch_path(spark, "product-table"))
 
 
+def run_replace_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product cells of the days before 2025-03-07 as a table, and replace it by those of the later days."""
+    name = "product_versions_" + scratch_path(spark, "t").rsplit("-", 1)[-1]
+    path, puts = scratch_path(spark, "product-versions"), read_table(spark, data_dir, "product_cells")
+    write_table(current_cells(puts.where(F.col("ts") < UPSERT_CUTOFF_MS)), name, ["productinfo"], path=path)
+    return write_table(current_cells(puts.where(F.col("ts") >= UPSERT_CUTOFF_MS)), name, ["productinfo"], if_exists="replace", path=path)
+
+
 def run_scan_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current product cell in row, family, qualifier order, numbered from 1 by a distributed global
     position."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellflow.operators import cells as cellops
 from cellflow.operators import text
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, stored
 from cellflow.sources import text_sinks
 from cellflow.sources.cell_tables import cell_table_exists, read_cells, write_cells
 from cellflow.sources.lines import load_lines
@@ -89,9 +89,9 @@ def run_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     # Lines may contain CR or other line breaks, so the text output is not read back: the
     # result is the DataFrame that was written, stored once as Parquet beside it.
     distinct.write.parquet(out + "-table")
-    stored = spark.read.parquet(out + "-table")
-    text_sinks.write_lines(stored, out)
-    return stored
+    lines = spark.read.parquet(out + "-table")
+    text_sinks.write_lines(lines, out)
+    return lines
 
 
 # --- routed word counts -----------------------------------------------------------------------
@@ -99,7 +99,7 @@ def run_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_word_count_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts routed into one output folder per lower-cased initial letter, other initials shared."""
     out = scratch_path(spark, "word-count-by-initial")
-    routed = text.word_count_by_initial(_doc_lines(spark, data_dir))
+    routed = stored(text.word_count_by_initial(_doc_lines(spark, data_dir)), "counts-by-initial")
     text_sinks.write_routed(routed, out, "route",
                             F.concat(F.col("word"), F.lit(","), F.col("count").cast("string")))
     back = text_sinks.read_routed(spark, out)
@@ -151,3 +151,12 @@ def run_word_count_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load word counts into a cell table, one row per word, replacing the counts of an earlier run."""
     table = scratch_path(spark, "word-table")
     return load_word_counts(spark, _doc_lines(spark, data_dir), table, table + "-v1")
+
+
+def run_unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users searched for without any document file that holds all its words, how often, and how many users."""
+    actions = read_table(spark, data_dir, "user_actions").where(F.col("action").startswith("search ")).distinct()
+    searches = actions.select(F.expr("substring(action, 8)").alias("text"), "user_id").groupBy("text").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("user_id").alias("users"))
+    missing = text.unanswered(searches, _doc_lines(spark, data_dir))
+    return searches.join(missing, "text", "left_semi").withColumnRenamed("text", "search")

@@ -8,6 +8,7 @@ existence policy.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -53,35 +54,54 @@ class UndeclaredFamily(ValueError):
 
 def write_table(cells: DataFrame, name: str, families: Sequence[str], if_exists: str = "error",
                 path: str | None = None) -> DataFrame:
-    """Materialise cells as the catalog table ``name`` with declared ``families``.
+    """Materialise cells as the catalog table ``name`` with declared ``families``. Returns the stored table.
 
-    ``if_exists``: ``error`` stops without changing anything, ``replace`` drops and recreates,
-    ``keep`` leaves the existing table. A cell of an undeclared family fails the write (checked
-    inside the write itself, so no extra pass over the data). Cells are stored grouped by
-    family. Returns the stored table.
+    ``if_exists``: ``error`` stops without changing anything, ``replace`` puts the new cells in the place of all old
+    ones, ``keep`` leaves the existing table. A cell of an undeclared family fails the write (checked inside the write
+    itself, so no extra pass over the data). Cells are stored grouped by family.
+
+    Each version of a table is a folder of its own in ``path``, by default a folder of the warehouse named after the
+    table. A replacement is written whole before the name passes to it, so one that fails leaves the old table as it was,
+    and the new cells may be computed from the old ones. Files of earlier versions are not deleted.
     """
     spark = cells.sparkSession
     exists = spark.catalog.tableExists(name)
     if exists and if_exists == "error":
         raise FileExistsError(f"table {name} already exists")
-    if exists and if_exists == "keep":
-        return spark.table(name).select(*CELL_COLUMNS)
-    if exists and if_exists == "replace":
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    declared = list(families)
+    if not exists or if_exists == "replace":
+        version = uuid.uuid4().hex[:12]
+        root = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-versions"
+        new = f"{name}_new_{version}" if exists else name
+        _create_table(cells, new, list(families), f"{root}/version-{version}")
+        if exists:
+            _take_over(spark, new, name, f"{name}_before_{version}")
+    return spark.table(name).select(*CELL_COLUMNS)
+
+
+def _create_table(cells: DataFrame, name: str, declared: list[str], path: str) -> None:
     checked = cells.select(
         "row_key",
         F.when(F.col("family").isin(declared), F.col("family"))
         .otherwise(F.raise_error(F.concat(F.lit("undeclared family: "), F.col("family")))).alias("family"),
         "qualifier", "value", "ts")
-    w = (checked.repartitionByRange("family", "row_key", "qualifier")
-         .sortWithinPartitions("family", "row_key", "qualifier")
-         .write.mode("errorifexists").partitionBy("family")
-         .option("comment", "families=" + ",".join(declared)))
-    if path:
-        w = w.option("path", path)
-    w.format("parquet").saveAsTable(name)
-    return spark.table(name).select(*CELL_COLUMNS)
+    (checked.repartitionByRange("family", "row_key", "qualifier")
+     .sortWithinPartitions("family", "row_key", "qualifier")
+     .write.mode("errorifexists").partitionBy("family")
+     .option("comment", "families=" + ",".join(declared)).option("path", path)
+     .format("parquet").saveAsTable(name))
+
+
+def _take_over(spark: SparkSession, new: str, name: str, before: str) -> None:
+    """Give the name of a table to another one. Only the catalog changes."""
+    spark.sql(f"ALTER TABLE {name} RENAME TO {before}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {before} RENAME TO {name}")
+        raise
+    # Dropping a table that manages its own files would delete them.
+    if spark.catalog.getTable(before).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {before}")
 
 
 def scan(spark: SparkSession, table: str, ordered: bool = False) -> DataFrame:

@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Lines of one route that one task writes.
+ROUTE_ROWS = 1 << 20
+#: Folder names that start with it hold the digest of a route.
+DIGEST_MARK = "~"
+ROUTES = "route string, folder string, rows bigint"
+
 
 def kv_line(key: Column, value: Column, sep: str = "\t") -> Column:
     """``key<sep>value``; a null side drops the separator; two nulls give null (no line)."""
@@ -46,20 +52,34 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 def write_routed(df: DataFrame, path: str, route: Column | str, line: Column, mode: str = "errorifexists") -> None:
     """Send each record's ``line`` to the folder ``route=<value>`` named by the route column.
 
-    The input is read once. Rows are brought together by route, and adaptive execution splits the
-    share of a frequent route over several writer tasks.
+    Routes are dealt out over all writer tasks, one task and file for each; the lines of a frequent one go by their hash to
+    one task for every ``ROUTE_ROWS`` of them. A route too long for a folder name is replaced there by its digest.
+    ``<path>-routes`` lists the frequent and the replaced routes with their folders.
     """
-    r = F.col(route) if isinstance(route, str) else route
-    (df.select(r.cast("string").alias("route"), line.alias("value")).hint("rebalance", "route")
+    spark = df.sparkSession
+    r = (F.col(route) if isinstance(route, str) else route).cast("string")
+    rows = df.select(r.alias("route"), line.alias("value"))
+    # A character may take three in a folder name, which has room for 255 bytes.
+    unfit = (F.octet_length("route") > 80) | F.col("route").startswith(DIGEST_MARK)
+    folder = F.when(unfit, F.concat(F.lit(DIGEST_MARK), F.sha2("route", 256))).otherwise(F.col("route"))
+    (rows.groupBy("route").agg(F.count(F.lit(1)).alias("rows")).where((F.col("rows") > ROUTE_ROWS) | unfit)
+     .select("route", folder.alias("folder"), "rows").write.mode(mode).parquet(path + "-routes"))
+    special = spark.read.schema(ROUTES).parquet(path + "-routes")
+    share = F.pmod(F.xxhash64("value"), F.ceil(F.col("rows") / ROUTE_ROWS))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    (rows.join(special, "route", "left").select(F.coalesce("folder", "route").alias("route"), "value", F.coalesce(share, F.lit(0)).alias("share"))
+     # With a fixed number of tasks, Spark doesn't join small ones; the folders take the time, not the bytes.
+     .repartition(tasks, "route", "share").drop("share")
      .write.mode(mode).partitionBy("route").text(path))
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:
     """Read a routed output back as ``(route string, line string)``; the route stays text (so
     ``007`` is not read as 7)."""
-    return (spark.read.schema("value string, route string").option("basePath", path)
-            .option("lineSep", "\n")
-            .text(path).select(F.col("route"), F.col("value").alias("line")))
+    special = spark.read.schema(ROUTES).parquet(path + "-routes").select("folder", F.col("route").alias("whole"))
+    lines = (spark.read.schema("value string, route string").option("basePath", path).option("lineSep", "\n")
+             .text(path).select(F.col("route").alias("folder"), F.col("value").alias("line")))
+    return lines.join(special, "folder", "left").select(F.coalesce("whole", "folder").alias("route"), "line")
 
 
 def split_by_field(lines: DataFrame, path: str, index: int = 0, sep: str = " ",

@@ -1,9 +1,12 @@
+import uuid
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cellflow.operators import filters as flt
 from cellflow.operators import stats
-from cellflow.operators.cells import current_cells, export_family, put_cells, to_cells, to_rows
+from cellflow.operators.cells import CELL_COLUMNS, current_cells, export_family, put_cells, to_cells, to_rows
 from cellflow.sources.cell_tables import read_cells, write_cells, write_table
 
 from .conftest import as_set
@@ -86,3 +89,19 @@ def test_stored_tables(spark, scratch):
     assert as_set(write_table(c, name, ["f"], if_exists="keep")) == as_set(c)
     with pytest.raises(PySparkException):
         write_table(cells(spark, [("a", "zz", "q", "1", 0)]), "cells_test_bad", ["f"], path=f"{scratch}/bad")
+
+
+@pytest.mark.parametrize("own_path", [True, False])
+def test_a_refused_replacement_leaves_the_old_table(spark, scratch, own_path):
+    name, path = f"cells_replaced_{int(own_path)}_{uuid.uuid4().hex[:8]}", scratch + "/table" if own_path else None
+    old = cells(spark, [("a", "f", "q", "1", 0), ("b", "g", "q", "2", 0)])
+    write_table(old, name, ["f", "g"], path=path)
+    with pytest.raises(PySparkException):
+        write_table(cells(spark, [("a", "f", "q", "9", 0), ("a", "zz", "q", "1", 0)]), name, ["f", "g"], "replace", path)
+    assert as_set(spark.table(name).select(*CELL_COLUMNS)) == as_set(old)
+    # The new version is computed from the old one, at the same place, and has one family less.
+    changed = spark.table(name).where("family = 'f'").withColumn("value", F.concat("value", F.lit("!")))
+    for _ in range(2):
+        assert as_set(write_table(changed, name, ["f"], "replace", path)) == [("a", "f", "q", "1!", 0)]
+        changed = spark.table(name)                  # replacing a table by itself changes nothing
+    assert [t.name for t in spark.catalog.listTables() if t.name.startswith(name)] == [name]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cellflow.operators import layout
 from cellflow.sources import cell_tables, text_sinks
 
-from .conftest import lines_df
+from .conftest import as_set, lines_df
 
 
 def _files(folder):
@@ -27,6 +27,17 @@ def test_split_by_field_round_trips_every_line(spark, scratch):
     assert len(_files(os.path.join(out, "route=111"))) == 1
 
 
+def test_long_and_frequent_routes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(text_sinks, "ROUTE_ROWS", 100)
+    # Two names too long for a folder differ at their ends only; one looks like the name of a digest.
+    long = "ж" * 299
+    lines = [f"busy {i}" for i in range(1000)] + [long + "a", long + "b", long + "b x", "~a b", "a:b/c d", "a b"]
+    out = os.path.join(scratch, "routes")
+    text_sinks.split_by_field(lines_df(spark, [("f", x) for x in lines], 3), out)
+    assert as_set(text_sinks.read_routed(spark, out)) == sorted((x.split(" ")[0], x) for x in lines)
+    assert 2 <= len(_files(os.path.join(out, "route=busy"))) <= 10
+
+
 def test_text_keeps_carriage_returns_and_unicode_line_breaks(spark, scratch):
     # Made-up lines with every character that some reader takes for the end of a line.
     rows = [("f", "a b\r"), ("f", "a b"), ("f", "a x\ry"), ("f", "a \u0085\u2028")]
