@@ -44,6 +44,30 @@ def put_cells(base: DataFrame, updates: DataFrame) -> DataFrame:
             .select(*COORDINATE, F.col("latest.value").alias("value"), F.col("latest.ts").alias("ts")))
 
 
+def compact_cells(puts: DataFrame, deletes: DataFrame) -> DataFrame:
+    """The current cells that no delete hides.
+
+    ``deletes`` has ``(row_key, family, qualifier, ts)``: with a null ``qualifier`` it covers a whole family of the row,
+    with a null ``family`` the whole row. It hides every put that it covers up to its own ``ts``, that one included.
+
+    If the latest put of a cell is hidden, so are all earlier ones. So only current cells meet the deletes, of which
+    there is one row per row key with the latest ``ts`` of each level.
+    """
+    latest = F.max(F.when(F.col("deleted") == 0, F.struct("ts", "value"))).alias("latest")
+    own = F.max(F.when(F.col("deleted") == 1, F.col("ts"))).alias("own")
+    marked = puts.select(*CELL_COLUMNS, F.lit(0).alias("deleted")).unionByName(
+        deletes.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+        .select(*COORDINATE, F.lit(None).cast("string").alias("value"), "ts", F.lit(1).alias("deleted")))
+    cells = marked.groupBy(*COORDINATE).agg(latest, own).where("latest.ts > coalesce(own, latest.ts - 1)")
+    wide = deletes.where(F.col("family").isNull() | F.col("qualifier").isNull()).groupBy("row_key", "family").agg(F.max("ts").alias("ts"))
+    rows = wide.groupBy("row_key").agg(
+        F.max(F.when(F.col("family").isNull(), F.col("ts"))).alias("row_ts"),
+        F.map_from_entries(F.collect_list(F.when(F.col("family").isNotNull(), F.struct("family", "ts")))).alias("family_ts"))
+    hidden = F.greatest("row_ts", F.try_element_at("family_ts", F.col("family")))
+    return (cells.join(rows, "row_key", "left").where(hidden.isNull() | (F.col("latest.ts") > hidden))
+            .select(*COORDINATE, F.col("latest.value").alias("value"), F.col("latest.ts").alias("ts")))
+
+
 def to_cells(df: DataFrame, key: str, family: str, mapping: Mapping[str, str | Column] | Sequence[str],
              ts: Column | int = 0, list_style: str = "semicolon") -> DataFrame:
     """Entity rows to cells: one cell per non-null attribute under the entity's key.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.operators.ordering import top_k_per_group
@@ -57,3 +57,21 @@ def store_actions(actions: DataFrame, path: str) -> None:
 def scan_actions(log: DataFrame, start_ms: int, duration_ms: int) -> DataFrame:
     """Actions from ``start_ms`` up to, but not including, ``start_ms + duration_ms``."""
     return log.where((F.col("ts") >= start_ms) & (F.col("ts") < start_ms + duration_ms))
+
+
+def friendship_periods(saves: DataFrame) -> DataFrame:
+    """``(person_id, friend_id, listed_from, listed_until)``: each time that someone was on a person's list.
+
+    Rows of one person and ``ts`` are one save of the whole list, with a ``friend_id`` each; null means nobody. A
+    period starts with the save that puts the friend on the list and lasts until the first later one without them,
+    or is still open (null).
+    """
+    times = saves.select("person_id", "ts").distinct()
+    times = times.withColumn("next", F.lead("ts").over(Window.partitionBy("person_id").orderBy("ts")))
+    listed = saves.where(F.col("friend_id").isNotNull()).select("person_id", "friend_id", "ts").distinct()
+    in_time = Window.partitionBy("person_id", "friend_id").orderBy("ts")
+    goes_on = F.lag("next").over(in_time) == F.col("ts")
+    periods = (listed.join(times, ["person_id", "ts"]).withColumn("begins", F.when(goes_on, 0).otherwise(1))
+               .withColumn("period", F.sum("begins").over(in_time)))
+    return (periods.groupBy("person_id", "friend_id", "period")
+            .agg(F.min("ts").alias("listed_from"), F.max_by("next", "ts").alias("listed_until")).drop("period"))

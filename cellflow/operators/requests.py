@@ -3,6 +3,8 @@ profiling and screening, visitor estimates and key/value text export."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,22 +109,71 @@ def client_warnings(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.count("hit").alias("suspicious")).where("suspicious > 0"))
 
 
-def sessions(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """``(cookie, started, ended, requests)`` per visit: requests no more than ``gap_seconds`` apart.
+def sessions(requests: DataFrame, gap_seconds: int = 1800, by: Sequence[str] = ("cookie",)) -> DataFrame:
+    """``(*by, started, ended, requests)`` per visit: requests no more than ``gap_seconds`` apart.
 
-    Requests within one time slot of that length always share a visit, so each slot is first reduced to
-    one row. A window over a very busy cookie then sees its slots, not its requests.
+    A visit's requests agree in the columns ``by``; those where one is null are left out. Requests within one time
+    slot of that length always share a visit, so each slot is first reduced to one row. A window over a very busy
+    cookie then sees its slots, not its requests.
     """
     gap = gap_seconds * 1_000_000
     at = F.unix_micros("ts")
-    seen = dedupe_requests(requests.where(F.col("ts").isNotNull() & F.col("cookie").isNotNull())
-                           .select("event_id", "cookie", "ts"))
-    slots = seen.groupBy("cookie", F.floor(at / gap).alias("slot")).agg(
+    seen = dedupe_requests(requests.dropna(subset=["ts", *by]).select("event_id", *by, "ts"))
+    slots = seen.groupBy(*by, F.floor(at / gap).alias("slot")).agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
-    in_time = Window.partitionBy("cookie").orderBy("slot")
+    return join_visits(slots.drop("slot"), by, gap_seconds)
+
+
+def join_visits(parts: DataFrame, by: Sequence[str], gap_seconds: int) -> DataFrame:
+    """Join parts of visits ``(*by, first, last, n)`` that are no more than ``gap_seconds`` apart.
+
+    Parts with equal ``by`` must not overlap.
+    """
+    in_time = Window.partitionBy(*by).orderBy("first")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    visits = (slots.withColumn("begins", F.when(pause <= gap, 0).otherwise(1))
+    visits = (parts.withColumn("begins", F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1))
               .withColumn("visit", F.sum("begins").over(in_time)))
-    return (visits.groupBy("cookie", "visit")
+    return (visits.groupBy(*by, "visit")
             .agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("requests"))
             .drop("visit"))
+
+
+def traffic_cube(requests: DataFrame) -> DataFrame:
+    """Requests by lower-cased domain, UTC day and label, with the subtotals of all eight choices of these.
+
+    A column that a subtotal leaves out is null, and its flag ``all_domains``, ``all_days`` or ``all_labels`` is true. A
+    null with a false flag is a value: no time, or not reviewed. Requests are counted once per combination first,
+    so the subtotals add up small rows.
+    """
+    day = F.to_date(F.to_utc_timestamp("ts", F.current_timezone()))
+    cells = (dedupe_requests(requests).groupBy(F.lower("domain").alias("domain"), day.alias("day"), "label")
+             .agg(F.count(F.lit(1)).alias("n")))
+    sums = cells.cube("domain", "day", "label").agg(
+        *((F.grouping(column) == 1).alias(flag) for column, flag in
+          (("domain", "all_domains"), ("day", "all_days"), ("label", "all_labels"))), F.sum("n").alias("requests"))
+    return sums.select("domain", "day", "label", "all_domains", "all_days", "all_labels", "requests")
+
+
+def request_documents(requests: DataFrame) -> DataFrame:
+    """``(event_id, document)``: each request once, as a ``variant`` of its non-null columns and its parameters.
+
+    ``params`` holds, under each parameter name of the URL, the list of its values in order.
+    """
+    pairs = query_pairs(F.col("url"))
+    names = F.array_distinct(F.transform(pairs, lambda p: p["param"]))
+    params = F.map_from_entries(F.transform(names, lambda name: F.struct(
+        name, F.transform(F.filter(pairs, lambda p: p["param"] == name), lambda p: p["value"]))))
+    whole = F.to_json(F.struct(*requests.columns, F.coalesce(params, F.create_map()).alias("params")))
+    return dedupe_requests(requests).select("event_id", F.parse_json(whole).alias("document"))
+
+
+def document_parameters(documents: DataFrame) -> DataFrame:
+    """``(event_id, q, lang, page)``: all values of ``q``, the first ``lang``, and the first ``page`` if it is a number.
+
+    Numbers have 1 to 18 digits. A parameter that a document lacks is null.
+    """
+    page = F.try_variant_get("document", "$.params.page[0]", "string")
+    return documents.select(
+        "event_id", F.try_variant_get("document", "$.params.q", "array<string>").alias("q"),
+        F.try_variant_get("document", "$.params.lang[0]", "string").alias("lang"),
+        F.when(page.rlike(r"^[0-9]{1,18}\z"), page.cast("bigint")).alias("page"))

@@ -4,12 +4,14 @@ key/value export."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.operators import labeling, requests
+from cellflow.operators import audience, intervals, labeling, requests
 from cellflow.operators.layout import time_range_scan
-from cellflow.session import read_table, scratch_path
+from cellflow.session import read_table, scratch_path, stored
 from cellflow.sources import text_sinks
 from cellflow.sources.cell_tables import bulk_load, read_cells, write_cells
 
@@ -17,6 +19,8 @@ from cellflow.sources.cell_tables import bulk_load, read_cells, write_cells
 WINDOW_START_MS = 1741176000000
 WINDOW_MS = 3_600_000
 HOLDOUT_MODULUS = 5
+# Days of the audience report, both included.
+AUDIENCE_DAYS = (dt.date(2025, 3, 4), dt.date(2025, 3, 6))
 
 CLEAN_SCHEMA = ("event_id bigint, ts timestamp, ip string, domain string, url string, referer string, "
                 "cookie string, login_id string, label string, day date")
@@ -92,6 +96,35 @@ def run_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.sessions(_log(spark, data_dir))
 
 
+def run_simultaneous_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each two browsers that were in use at the same time from one client address, and when."""
+    visits = requests.sessions(_log(spark, data_dir).where("ip != ''"), by=["ip", "cookie"])
+    return intervals.overlapping_pairs(visits, ["ip"], "cookie", "started", "ended")
+
+
+def run_busiest_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each client address, the ten minutes in which it sent most requests."""
+    distinct = requests.dedupe_requests(_log(spark, data_dir).where("ip != ''").select("event_id", "ip", "ts"))
+    return intervals.busiest_window(distinct, "ip", "ts", 600).withColumnRenamed("events", "requests")
+
+
+def run_traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests by domain, day and review label with every subtotal."""
+    return requests.traffic_cube(_log(spark, data_dir))
+
+
+def run_request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each request as one document with all its parameters, then read three of them by path."""
+    return requests.document_parameters(stored(requests.request_documents(_log(spark, data_dir)), "request-documents"))
+
+
+def run_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one visitor summary per domain and day, and estimate from three days of them what visitors domains share."""
+    path = scratch_path(spark, "daily-visitors")
+    audience.store_daily_visitors(_log(spark, data_dir), path)
+    return audience.audience_overlap(spark, path, *AUDIENCE_DAYS)
+
+
 def run_request_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the review label from reviewed requests and predict it for held-out reviewed requests.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellflow.operators import people
 from cellflow.operators.graph import build_adjacency
+from cellflow.operators.sequences import completed_chains
 from cellflow.session import read_table, scratch_path
 from cellflow.sources.cell_tables import read_cells, write_cells
 
@@ -47,3 +48,16 @@ def run_action_log_range(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "actions")
     people.store_actions(read_table(spark, data_dir, "user_actions"), path)
     return people.scan_actions(spark.read.parquet(path), ACTIONS_FROM_MS, DAY_MS)
+
+
+def run_search_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who searched, then viewed something, then put something in the cart, all within a day."""
+    action = F.col("action")
+    steps = [action.startswith("search "), action == "view", action == "add to cart"]
+    return (completed_chains(read_table(spark, data_dir, "user_actions"), "user_id", "ts", steps, DAY_MS)
+            .withColumnsRenamed({"started": "searched_at", "ended": "added_at"}))
+
+
+def run_friendship_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each person had each friend on their list."""
+    return people.friendship_periods(read_table(spark, data_dir, "friend_puts"))
