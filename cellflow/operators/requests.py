@@ -125,14 +125,12 @@ def sessions(requests: DataFrame, gap_seconds: int = 1800, by: Sequence[str] = (
 
 
 def join_visits(parts: DataFrame, by: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Join parts of visits ``(*by, first, last, n)`` that are no more than ``gap_seconds`` apart.
-
-    Parts with equal ``by`` must not overlap.
-    """
+    """Join parts of visits ``(*by, first, last, n)`` that overlap or are no more than ``gap_seconds`` apart."""
     in_time = Window.partitionBy(*by).orderBy("first")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    until = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first") - F.unix_micros(until)
     visits = (parts.withColumn("begins", F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1))
-              .withColumn("visit", F.sum("begins").over(in_time)))
+              .withColumn("visit", F.sum("begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0))))
     return (visits.groupBy(*by, "visit")
             .agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("requests"))
             .drop("visit"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.session import read_table, scratch_path, table_path
 from cellflow.streaming import jobs
-from cellflow.streaming.batch_table import read_latest, read_merged
+from cellflow.streaming.batch_table import read_batches, read_latest, read_merged, read_sums
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,7 +33,7 @@ def run_streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the request stream into the time-keyed cell table exactly once, resuming after a stop."""
     path = _run(jobs.start_log_ingest, spark, data_dir, "access_log", "stream-log-ingest")
-    return read_latest(spark, path, jobs.CELL_SCHEMA, ["row_key", "family", "qualifier"])
+    return read_batches(spark, path, jobs.CELL_SCHEMA).drop("batch_id")
 
 
 def run_friend_list_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,18 @@ def run_friend_list_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per domain per minute from the request stream; late requests update their own minute."""
     path = _run(jobs.start_domain_traffic, spark, data_dir, "access_log", "stream-domain-traffic")
-    return read_latest(spark, path, jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
+    return read_sums(spark, path, jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
+
+
+def run_account_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per signed-in user from the request stream; redelivered requests are charged once."""
+    path = _run(jobs.start_account_usage, spark, data_dir, "access_log", "stream-account-usage")
+    return read_sums(spark, path, jobs.USAGE_SCHEMA, ["login_id"])
+
+
+def run_visit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each browser's visits from the request stream; late requests lengthen visits or join two."""
+    return jobs.read_visits(spark, _run(jobs.start_visits, spark, data_dir, "access_log", "stream-visits"))
 
 
 def run_cell_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def read_latest(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*cols)
 
 
+def read_sums(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the sums of what the batches counted."""
+    rows = read_batches(spark, path, schema)
+    return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in (*keys, "batch_id")))
+
+
 def merge_writer(path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
                  start: DataFrame | None = None):
     """A ``foreachBatch`` function that merges each batch into the table as the batch before left it.

@@ -1,5 +1,5 @@
-"""Streaming jobs: word counts, request-log ingest, per-minute domain traffic, cell upserts and
-friend lists.
+"""Streaming jobs: word counts, request-log ingest, per-minute domain traffic, requests per account, visits,
+cell upserts and friend lists.
 
 Each ``start_*`` function takes a streaming DataFrame, a table folder and a checkpoint folder,
 starts the query and returns it; callers choose the trigger (``available_now`` processes what
@@ -17,12 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 from cellflow.functions.text import tokens
 from cellflow.operators.cells import CELL_COLUMNS, current_cells
 from cellflow.operators.people import latest_lists
-from cellflow.operators.requests import request_log_cells
-from cellflow.streaming.batch_table import batch_writer, merge_writer
+from cellflow.operators.requests import join_visits, request_log_cells, sessions
+from cellflow.streaming.batch_table import batch_writer, merge_writer, read_batches
+from cellflow.streaming.deliveries import first_deliveries
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
 TRAFFIC_SCHEMA = "domain string, minute timestamp, requests bigint"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, ts bigint"
+USAGE_SCHEMA = "login_id string, requests bigint"
+VISIT_SCHEMA = "cookie string, started timestamp, ended timestamp, requests bigint"
+VISIT_GAP = 1800
 FRIENDS_SCHEMA = "person_id bigint, friends array<bigint>, ts bigint"
 
 
@@ -55,30 +59,60 @@ def start_word_count(lines: DataFrame, table: str, checkpoint: str, available_no
     return _start(counts, batch_writer(table), checkpoint, "update", available_now, name)
 
 
-def start_log_ingest(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                     name: str | None = None, dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Time-keyed request-log cells, each request once however often it is redelivered.
+def _start_distinct(requests: DataFrame, reduce: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
+                    available_now: bool, name: str | None) -> StreamingQuery:
+    """Reduce each batch's new requests and store the result as the batch's share of ``table``.
 
-    Request ids already seen are kept in the streaming state; ``dedupe_horizon`` (e.g.
-    ``'2 days'``) bounds that state by event time when redeliveries are known to arrive within it.
+    Requests delivered before are left out, however long ago; ``<table>-delivered`` keeps their ids.
     """
-    src = requests
-    if dedupe_horizon:
-        src = src.withWatermark("ts", dedupe_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        src = src.dropDuplicates(["event_id"])
-    return _start(request_log_cells(src, distinct=True), batch_writer(table), checkpoint, "append", available_now,
-                  name)
+    write = batch_writer(table)
+    return _start(requests, lambda batch, batch_id: write(reduce(first_deliveries(batch, batch_id, table + "-delivered")), batch_id),
+                  checkpoint, "append", available_now, name)
+
+
+def start_log_ingest(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                     name: str | None = None) -> StreamingQuery:
+    """Time-keyed request-log cells, each request once however often and late it is delivered."""
+    return _start_distinct(requests, lambda new: request_log_cells(new, distinct=True), table, checkpoint, available_now, name)
 
 
 def start_domain_traffic(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                          name: str | None = None) -> StreamingQuery:
-    """Distinct requests per lower-cased domain per UTC minute; late requests update their own
-    minute, and each batch writes the new totals of the minutes it touched."""
-    counts = (requests.where(F.col("ts").isNotNull()).dropDuplicates(["event_id"])
-              .groupBy(F.lower("domain").alias("domain"), F.date_trunc("minute", "ts").alias("minute"))
-              .agg(F.count(F.lit(1)).alias("requests")))
-    return _start(counts, batch_writer(table), checkpoint, "update", available_now, name)
+    """Distinct requests per lower-cased domain per UTC minute; late requests count in their own minute.
+
+    Each batch stores what it adds. Read the totals with ``read_sums``.
+    """
+    def count(new: DataFrame) -> DataFrame:
+        return (new.where(F.col("ts").isNotNull())
+                .groupBy(F.lower("domain").alias("domain"), F.date_trunc("minute", "ts").alias("minute"))
+                .agg(F.count(F.lit(1)).alias("requests")))
+
+    return _start_distinct(requests, count, table, checkpoint, available_now, name)
+
+
+def start_account_usage(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        name: str | None = None) -> StreamingQuery:
+    """Distinct requests per signed-in user. Each batch stores what it adds; ``read_sums`` gives the counters."""
+    def count(new: DataFrame) -> DataFrame:
+        return new.where(F.col("login_id").isNotNull()).groupBy("login_id").agg(F.count(F.lit(1)).alias("requests"))
+
+    return _start_distinct(requests, count, table, checkpoint, available_now, name)
+
+
+def start_visits(requests: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                 name: str | None = None, gap_seconds: int = VISIT_GAP) -> StreamingQuery:
+    """Visits of each cookie, in which no more than ``gap_seconds`` pass without a request.
+
+    Each batch stores the visits among its new requests. ``read_visits`` joins those that belong together, so a late
+    request can lengthen a visit or connect two.
+    """
+    return _start_distinct(requests, lambda new: sessions(new, gap_seconds), table, checkpoint, available_now, name)
+
+
+def read_visits(spark: SparkSession, table: str, gap_seconds: int = VISIT_GAP) -> DataFrame:
+    """``(cookie, started, ended, requests)`` of all visits so far."""
+    parts = read_batches(spark, table, VISIT_SCHEMA)
+    return join_visits(parts.selectExpr("cookie", "started first", "ended last", "requests n"), ["cookie"], gap_seconds)
 
 
 def start_cell_upsert(puts: DataFrame, table: str, checkpoint: str, available_now: bool = True,

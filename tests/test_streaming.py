@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from cellflow.plans import stream_jobs
 from cellflow.operators import text
 from cellflow.operators.cells import current_cells
-from cellflow.operators.requests import request_log_cells
-from cellflow.streaming import jobs
-from cellflow.streaming.batch_table import read_batches, read_latest, read_merged
+from cellflow.operators.requests import request_log_cells, sessions
+from cellflow.streaming import deliveries, jobs
+from cellflow.streaming.batch_table import read_batches, read_latest, read_merged, read_sums
 
 from .conftest import as_set
 
@@ -80,16 +80,45 @@ def test_friend_lists_join_parts_of_a_save_and_ignore_late_ones(spark, scratch):
     assert as_set(read_merged(spark, table, jobs.FRIENDS_SCHEMA)) == [(1, [2, 4], 5), (3, [], 1)]
 
 
-def test_log_streams_count_redelivered_and_late_requests_once(spark, small_dir, scratch):
+def test_log_streams_count_redelivered_and_late_requests_once(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(deliveries, "ID_RANGE", 500)
     log = spark.read.parquet(f"{small_dir}/access_log.parquet")
     late = log.orderBy("event_id").limit(300)
-    table, cells, ck = scratch + "/traffic", scratch + "/cells", scratch + "/ck"
+    out, ck = scratch + "/out", scratch + "/ck"
+    starts = [jobs.start_domain_traffic, jobs.start_log_ingest, jobs.start_account_usage, jobs.start_visits]
+    # Newest first, so that visits are met from their ends; then everything again, and some a third time.
     for n, rows in enumerate([log.orderBy(F.desc("event_id")).limit(700), log, late]):
         rows.coalesce(1).write.parquet(f"{scratch}/src/{n}")
         stream = jobs.read_stream(spark, scratch + "/src/*", None, log.schema)
-        jobs.start_domain_traffic(stream, table, ck + "-traffic").awaitTermination()
-        jobs.start_log_ingest(stream, cells, ck + "-cells").awaitTermination()
-    traffic = read_latest(spark, table, jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
+        for i, start in enumerate(starts):
+            start(stream, f"{out}{i}", f"{ck}{i}").awaitTermination()
+    traffic = read_sums(spark, out + "0", jobs.TRAFFIC_SCHEMA, ["domain", "minute"])
     timed = log.where("ts is not null").select("event_id").distinct().count()
     assert traffic.agg(F.sum("requests")).first()[0] == timed
-    assert as_set(read_batches(spark, cells, jobs.CELL_SCHEMA).drop("batch_id")) == as_set(request_log_cells(log))
+    assert traffic.count() == traffic.select("domain", "minute").distinct().count()
+    assert as_set(read_batches(spark, out + "1", jobs.CELL_SCHEMA).drop("batch_id")) == as_set(request_log_cells(log))
+    usage = log.where("login_id is not null").groupBy("login_id").agg(F.count_distinct("event_id"))
+    assert as_set(read_sums(spark, out + "2", jobs.USAGE_SCHEMA, ["login_id"])) == as_set(usage)
+    assert as_set(jobs.read_visits(spark, out + "3")) == as_set(sessions(log))
+
+
+def test_a_replayed_batch_delivers_the_same_rows(spark, scratch):
+    rows = spark.createDataFrame([(i, i % 3) for i in range(10)] * 2, "event_id long, v long")
+    first = deliveries.first_deliveries(rows.where("event_id < 6"), 0, scratch + "/ids")
+    assert as_set(first) == [(i, i % 3) for i in range(6)]
+    for _ in range(2):
+        assert as_set(deliveries.first_deliveries(rows, 1, scratch + "/ids")) == [(i, i % 3) for i in range(6, 10)]
+    assert deliveries.first_deliveries(rows, 2, scratch + "/ids").count() == 0
+
+
+def test_a_late_request_joins_two_visits(spark, scratch):
+    schema = "event_id long, cookie string, ts timestamp"
+    arrivals = [[(1, "c", 0), (2, "c", 50), (9, None, 0)], [(1, "c", 0), (4, "c", 200)], [(3, "c", 25), (5, "c", 171), (6, "d", 3)]]
+    for n, rows in enumerate(arrivals):
+        made = spark.createDataFrame(rows, "event_id long, cookie string, m long")
+        made.selectExpr("event_id", "cookie", "timestamp_seconds(m * 60) ts").coalesce(1).write.parquet(f"{scratch}/src/{n}")
+        jobs.start_visits(jobs.read_stream(spark, scratch + "/src/*", None, schema), scratch + "/t", scratch + "/ck").awaitTermination()
+        if n == 1:
+            assert [r.requests for r in jobs.read_visits(spark, scratch + "/t").orderBy("started").collect()] == [1, 1, 1]
+    got = jobs.read_visits(spark, scratch + "/t").selectExpr("cookie", "unix_seconds(started) / 60", "unix_seconds(ended) / 60", "requests")
+    assert as_set(got) == [("c", 0, 50, 3), ("c", 171, 200, 2), ("d", 3, 3, 1)]
