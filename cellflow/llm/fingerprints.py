@@ -21,9 +21,13 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _limit(share: float) -> Column:
+    return F.lit(int(-(2 ** 63) + share * 2 ** 64))
+
+
 def _kept(hashes: Column, share: float) -> Column:
     """The hashes below ``share`` of the range; if there are none, the smallest."""
-    limit = F.lit(int(-(2 ** 63) + share * 2 ** 64))
+    limit = _limit(share)
     return _let(hashes, lambda h: _let(F.filter(h, lambda x: x < limit), lambda low: F.when(
         (F.size(low) > 0) | (F.size(h) == 0), F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(h)))))
 
@@ -54,9 +58,15 @@ def resemblance(one: Column, other: Column) -> Column:
         n / (F.size(one) + F.size(other) - n)))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimated share of the first text's shingles that the second one has too; 1 if it has none."""
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(part, whole)) / F.size(part))
+def containment(part: Column, whole: Column, share: float = KEPT_SHARE) -> Column:
+    """Estimated share of the first text's shingles that the second one has too.
+
+    It is 1 if the first text has none, and null if none of its hashes lies below ``share`` of the range: such a short
+    text keeps one hash to tell it from others, which a longer text with the same words doesn't keep.
+    """
+    low = F.filter(part, lambda h: h < _limit(share))
+    return F.when(F.size(part) == 0, F.lit(1.0)).when(
+        F.size(low) > 0, F.size(F.array_intersect(low, whole)) / F.size(low))
 
 
 def as_text(hashes: Column) -> Column:

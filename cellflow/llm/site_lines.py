@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from cellflow.session import read_table, stored
 
 BOILERPLATE_RATIO = 0.1
-LEAST_PAGES = 5
+#: A line of one page says nothing about its site.
+LEAST_PAGES = 2
 
 
 def drop_site_boilerplate(documents: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO,
-                          least_pages: int = LEAST_PAGES) -> DataFrame:
+                          least_pages: int = LEAST_PAGES, count: str = "dropped_lines") -> DataFrame:
     """Drop each line that more than ``ratio`` of its site's pages have, and at least ``least_pages``.
 
-    Returns all columns of ``documents`` with the remaining ``text``, and ``dropped_lines``, the number
-    of lines dropped, in place of any column of that name. A page counts once however often it repeats
+    Returns all columns of ``documents`` with the remaining ``text``, and ``dropped_lines`` or another column
+    named by ``count``, the number of lines dropped, in place of any column of that name. A page counts once however often it repeats
     a line. Blank lines always stay, a page may be left without text, a null text stays null, and pages
     without a site count as one site.
     """
@@ -41,9 +42,9 @@ def drop_site_boilerplate(documents: DataFrame, site: str = "source", ratio: flo
         F.col("frequent").isNotNull(),
         F.filter(own, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("frequent"), F.xxhash64(x)))))
     columns = [F.coalesce(F.array_join("kept", "\n"), F.col("row.text")).alias(c) if c == "text" else F.col(f"row.`{c}`")
-               for c in documents.columns if c != "dropped_lines"]
+               for c in documents.columns if c != count]
     return judged.select(*columns, F.when(F.col("kept").isNotNull(), F.size(own) - F.size("kept"))
-                         .otherwise(0).alias("dropped_lines"))
+                         .otherwise(0).alias(count))
 
 
 def run_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:

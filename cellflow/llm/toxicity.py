@@ -29,7 +29,6 @@ LEAST_TEXTS, LEAST_SHARE, LEAST_LOG_ODDS = 3, 0.01, 3.0
 STEM_LENGTHS = (4, 5, 6, 7)
 #: Shorter terms match exactly only.
 LEAST_FUZZY_LENGTH = 5
-LONGEST_WORD = 32
 
 CONTEXT_WORDS = 6
 QUOTED_WEIGHT = 0.3
@@ -49,13 +48,17 @@ class Matcher:
     found: np.ndarray
 
     def match(self, words: list[str]) -> np.ndarray:
-        letters = np.array([w[:LONGEST_WORD] for w in words] or [""], "U")
-        letters = letters.view(np.uint32).reshape(len(letters), -1)
-        state = np.zeros(len(letters), np.int32)
-        for column in letters.T:
-            inside = column > 0
-            state[inside] = self.steps[state[inside], self.classes[column[inside]]]
-        return self.found[state][:len(words)]
+        """The kinds of match of each word. Words of similar length are walked together."""
+        found, sizes = np.zeros(len(words), np.int8), np.array([len(w).bit_length() for w in words], np.int64)
+        for size in np.unique(sizes[sizes > 0]):
+            at = np.flatnonzero(sizes == size)
+            letters = np.array([words[i] for i in at], "U").view(np.uint32).reshape(len(at), -1)
+            state = np.zeros(len(at), np.int32)
+            for column in letters.T:
+                inside = column > 0
+                state[inside] = self.steps[state[inside], self.classes[column[inside]]]
+            found[at] = self.found[state]
+        return found
 
 
 def build_matcher(terms: list[str], stems: list[str]) -> Matcher:
@@ -191,7 +194,7 @@ def choose_terms(counts: list[tuple[str, bool, int, int]], toxic: int, other: in
         if not any(word.startswith(s) for s in stems):
             stems.append(word)
     size = {s: strong[s, True] for s in stems}
-    terms = [w for (w, stem), n in strong.items() if not stem and len(w) < LONGEST_WORD
+    terms = [w for (w, stem), n in strong.items() if not stem
              and all(2 * n >= size[s] for s in stems if w.startswith(s))]
     return sorted(terms), stems
 
@@ -237,10 +240,10 @@ def _stems(n: int) -> Column:
     return F.transform(longer, lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``documents`` and ``score``, the probability that the ``text`` is toxic.
+def score_toxicity(documents: DataFrame, model: ToxicityModel, into: str = "score") -> DataFrame:
+    """All columns of ``documents`` and ``into``, the probability that the ``text`` is toxic.
 
-    A null text counts as empty. An input column named ``score`` is replaced.
+    A null text counts as empty. An input column named ``into`` is replaced.
     """
     terms, stems, weights = model.terms, model.stems, model.weights
 
@@ -249,10 +252,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in text_slices(batches):
             x = text_features(batch.column("text"), matcher)
             p = 1 / (1 + np.exp(-np.clip(weights[0] + x @ weights[1:], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], [*batch.schema.names, into])
 
-    documents = documents.drop("score")
-    return documents.mapInArrow(score, documents.withColumn("score", F.lit(0.0)).schema)
+    documents = documents.drop(into)
+    return documents.mapInArrow(score, documents.withColumn(into, F.lit(0.0)).schema)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -142,6 +142,35 @@ def test_site_boilerplate(spark):
     assert found[3] == ("page 3\n", 2) and found[9] == ("Menu", 0) and found[10] == (None, 0)
 
 
+def test_lines_of_small_sites(spark):
+    """Each line against the share of its site's pages, counted page by page."""
+    draw = random.Random(12)
+    rows = [(i, "\n".join(draw.choices(["menu", "note", "", " ", *VOCABULARY], [40, 9, 3, 2, *[0.2] * 400], k=6)), f"site{min(i % 40, i % 7)}")
+            for i in range(300)] + [(900, "only\nonly", "lone"), (901, "both\nx", "two"), (902, "both\ny", "two")]
+    pages = {}
+    for _, text, site in rows:
+        pages.setdefault(site, []).append(set(text.split("\n")))
+    want = {i: "\n".join(line for line in text.split("\n") if not line.strip(" ") or not (
+        2 <= (n := sum(line in page for page in pages[site])) and n > 0.1 * len(pages[site]))) for i, text, site in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in site_lines.drop_site_boilerplate(docs).collect()} == want
+    assert want[900] == "only\nonly" and want[901] == "x"
+
+
+def test_a_contained_text_is_never_taken_for_a_stranger(spark):
+    draw = random.Random(3)
+    rows = []
+    for _ in range(40):
+        words = [f"v{draw.randrange(10**6)}" for _ in range(600)]
+        for n in (5, 6, 8, 12, 40, 150, 600):
+            at = draw.randrange(601 - n)
+            rows.append((n, " ".join(words[at:at + n]), " ".join(words)))
+    mark = fingerprints.fingerprint
+    found = spark.createDataFrame(rows, "n int, part string, whole string").select("n", fingerprints.containment(
+        mark(F.col("part")), mark(F.col("whole"))).alias("share")).collect()
+    assert {r.share for r in found} == {None, 1.0} and all(r.share == 1.0 for r in found if r.n >= 40)
+
+
 def test_fingerprints(spark, documents):
     mark = fingerprints.fingerprint(F.col("text"))
     marks = {r.doc_id: r.mark for r in documents.select("doc_id", mark.alias("mark")).collect()}
@@ -203,6 +232,9 @@ def test_matcher_finds_misspellings():
     matcher = toxicity.build_matcher(["moron", "rat"], ["idio"])
     words = ["moron", "mroon", "morron", "mron", "moran", "marrn", "rat", "rats", "idiotic", "idol", "x" * 99]
     assert matcher.match(words).tolist() == [1, 2, 2, 2, 2, 0, 1, 0, 4, 0, 0]
+    # Long words are matched to their end.
+    matcher = toxicity.build_matcher(["a" * 40 + "b"], [])
+    assert matcher.match(["a" * 40 + "b", "a" * 39 + "cb", "a" * 40 + "bcd", "", "a" * 50_000]).tolist() == [1, 2, 0, 0, 0]
     assert toxicity._context_weight('he said "you ', 'moron" to') < toxicity._context_weight("you ", "moron now")
 
 
