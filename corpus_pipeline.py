@@ -17,15 +17,23 @@ from cellflow.llm.toxicity import THRESHOLD, is_held_out, score_toxicity, train_
 from cellflow.session import read_table, scratch_path, stored
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.7 or more."""
     model = train_toxicity(spark, docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).where(F.col("score") < THRESHOLD).select(*docs.columns)
+    score = _unused(docs, "score")
+    return score_toxicity(docs, model, score).where(F.col(score) < THRESHOLD).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that recur across a source, and count each text's characters anew."""
-    cut = drop_site_boilerplate(docs)
+    cut = drop_site_boilerplate(docs, count=_unused(docs, "dropped_lines"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -34,11 +42,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows get keys of their own, so a row given twice or without an id is a document like any other.
     """
-    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    classes = similar_documents(keyed.select(F.col("row").alias("doc_id"), "text"))
-    first = (keyed.select("row", "doc_id").join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
+    row = _unused(docs, "row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    classes = similar_documents(keyed.select(F.col(row).alias("doc_id"), "text"))
+    first = (keyed.select(F.col(row).alias("row"), "doc_id").join(classes.select(F.col("doc_id").alias("row"), "class_id"), "row")
              .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
-    return keyed.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
+    return keyed.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
