@@ -2,8 +2,11 @@
 
 Each document gets several MinHash signatures, one for each tree of the forest. Two documents meet in
 a tree if their signatures agree on a prefix. Shorter prefixes find more pairs and also more false
-ones, so the prefix is shortened only until the trees together reach the wanted recall. Documents that
-meet anywhere form a candidate group, within which every pair is then compared exactly.
+ones, so the prefix is shortened only until the trees together reach the wanted recall.
+
+Documents with little in common meet by chance too, the more the larger the corpus. So each node of a tree is
+read in order, and its documents are linked only if all their signatures agree often enough. Linked documents
+form small candidate groups, within which every pair is then compared exactly.
 """
 
 from __future__ import annotations
@@ -24,9 +27,15 @@ SIMILARITY = 0.8
 RECALL = 0.99
 TREES = 16
 LONGEST_PREFIX = 12
-#: A comparison block holds about so many documents and words; larger groups take several blocks.
+#: A document joins a leader of its node if they seem at least so similar, and becomes one itself if there is none.
+LEADER = 0.6
+#: How far an estimate from a signature may be off: three standard deviations.
+MARGIN = 0.15
+#: A comparison block holds at most about so many documents and words; larger groups take several blocks.
 BLOCK_DOCUMENTS = 1000
 BLOCK_WORDS = 2_000_000
+#: Smaller groups are cut into blocks as well, down to this size, to spread them over tasks.
+LEAST_BLOCK, SPREAD = 128, 16
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, longest: int = LONGEST_PREFIX) -> int:
@@ -61,18 +70,55 @@ def _signatures(shingle: int, trees: int, length: int):
             full = np.flatnonzero(words.counts() > 0)
             starts = np.searchsorted(text, full)
             keys = np.zeros((len(full), trees), np.uint64)
-            for tree in range(trees if len(full) else 0):
-                for factor in factors[tree * length:(tree + 1) * length]:
-                    keys[:, tree] = mix(keys[:, tree] + np.minimum.reduceat(hashes * factor, starts))
+            marks = np.zeros((batch.num_rows, trees * length), np.uint8)
+            for i, factor in enumerate(factors if len(full) else ()):
+                least = np.minimum.reduceat(hashes * factor, starts)
+                keys[:, i // length] = mix(keys[:, i // length] + least)
+                marks[full, i] = mix(least) & np.uint64(255)
             ends = np.zeros(batch.num_rows + 1, np.int32)
             ends[full + 1] = trees
             prefixes = pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), keys.ravel().view(np.int64))
+            marks = pa.array([row.tobytes() for row in marks], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("copy"), pa.array(words.counts(), pa.int64()), prefixes],
-                ["id", "copy", "words", "prefixes"])
+                [batch.column("id"), batch.column("copy"), pa.array(words.counts(), pa.int64()), prefixes, marks],
+                ["id", "copy", "words", "prefixes", "marks"])
     return sign
 
 
+def _link_alike(similarity: float):
+    """Link the documents of each node to the node's leaders that they resemble.
+
+    Two documents as similar as wanted always end up linked: if one is close to a leader, the other one can't be far
+    from it, as their distances add up at most. A node keeps one leader for each kind of text that it holds.
+    """
+    least = LEADER - (1 - similarity) - MARGIN
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, leaders = None, []
+        for batch in batches:
+            links = []
+            trees, keys, ids = (batch.column(c).to_numpy(False) for c in ("tree", "prefix", "id"))
+            marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
+            starts = np.flatnonzero(np.append(True, (trees[1:] != trees[:-1]) | (keys[1:] != keys[:-1]))) if len(ids) else []
+            for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+                if (trees[start], keys[start]) != node:
+                    node, leaders = (trees[start], keys[start]), []
+                own, alone, known = marks[start:end], np.ones(end - start, bool), 0
+                while known < len(leaders) or alone.any():
+                    if known == len(leaders):
+                        first = int(np.argmax(alone))
+                        leaders.append((ids[start + first], own[first]))
+                    leader, mark = leaders[known]
+                    known += 1
+                    alike = (own == mark).mean(1)
+                    alone &= alike < LEADER
+                    near = ids[start:end][(alike >= least) & (ids[start:end] != leader)]
+                    links.append((np.full(len(near), leader), near))
+            src, dst = (np.concatenate(x) for x in zip(*links, strict=True)) if links else (np.zeros(0, np.int64),) * 2
+            yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+    return link
+
+
 def _compare(shingle: int, similarity: float):
     """Compare the documents of one block, or those of one block with those of another."""
     def compare(table: pa.Table) -> pa.Table:
@@ -122,20 +168,24 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     length = prefix_length(similarity, recall)
     signed = stored(docs.withColumn("copy", F.md5("text")).mapInArrow(
-        _signatures(shingle, TREES, length), "id long, copy string, words long, prefixes array<long>"), "signatures")
+        _signatures(shingle, TREES, length), "id long, copy string, words long, prefixes array<long>, marks binary"), "signatures")
 
     # Copies are compared once, through the one with the smallest id.
     first = signed.groupBy("copy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     unique = signed.join(first.select("id", "copies"), "id")
-    meetings = unique.select("id", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = stored(meetings.groupBy("tree", "prefix").agg(F.min("id").alias("src"), F.max("id").alias("last"))
-                    .where("src < last").drop("last"), "prefixes")
+    meetings = unique.select("id", "marks", F.posexplode("prefixes").alias("tree", "prefix"))
+    shared = stored(meetings.groupBy("tree", "prefix").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first < last").select("tree", "prefix"), "prefixes")
+    node = ["tree", "prefix"]
     groups = connected_components(
-        meetings.join(shared, ["tree", "prefix"]).where("id != src").select("src", F.col("id").alias("dst")))
+        meetings.join(shared, node).select(*node, "id", "marks").repartition(*node).sortWithinPartitions(*node, "id")
+        .mapInArrow(_link_alike(similarity), "src long, dst long").distinct())
 
     members = unique.select("id", "copies", "words").join(groups, "id")
-    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("words") / BLOCK_WORDS)).cast("int").alias("blocks"))
+    size = F.count(F.lit(1))
+    block = F.least(F.greatest(size / SPREAD, F.lit(LEAST_BLOCK)), F.lit(BLOCK_DOCUMENTS))
+    blocks = members.groupBy("component").agg(
+        F.ceil(F.greatest(size / block, F.sum("words") / BLOCK_WORDS)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "component")
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
               .select("id", "component", "copies", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
