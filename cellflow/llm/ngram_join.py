@@ -34,8 +34,6 @@ MARGIN = 0.15
 #: A comparison block holds at most about so many documents and words; larger groups take several blocks.
 BLOCK_DOCUMENTS = 1000
 BLOCK_WORDS = 2_000_000
-#: Smaller groups are cut into blocks as well, down to this size, to spread them over tasks.
-LEAST_BLOCK, SPREAD = 128, 16
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES, longest: int = LONGEST_PREFIX) -> int:
@@ -86,7 +84,7 @@ def _signatures(shingle: int, trees: int, length: int):
 
 
 def _link_alike(similarity: float):
-    """Link the documents of each node to the node's leaders that they resemble.
+    """Link each document of a node to a leader that it resembles, and leaders to each other if one of theirs is near.
 
     Two documents as similar as wanted always end up linked: if one is close to a leader, the other one can't be far
     from it, as their distances add up at most. A node keeps one leader for each kind of text that it holds.
@@ -103,19 +101,21 @@ def _link_alike(similarity: float):
             for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
                 if (trees[start], keys[start]) != node:
                     node, leaders = (trees[start], keys[start]), []
-                own, alone, known = marks[start:end], np.ones(end - start, bool), 0
-                while known < len(leaders) or alone.any():
-                    if known == len(leaders):
-                        first = int(np.argmax(alone))
+                own, led, near = marks[start:end], np.full(end - start, -1), []
+                while len(near) < len(leaders) or (led < 0).any():
+                    if len(near) == len(leaders):
+                        first = int(np.argmax(led < 0))
                         leaders.append((ids[start + first], own[first]))
-                    leader, mark = leaders[known]
-                    known += 1
-                    alike = (own == mark).mean(1)
-                    alone &= alike < LEADER
-                    near = ids[start:end][(alike >= least) & (ids[start:end] != leader)]
-                    links.append((np.full(len(near), leader), near))
+                    alike = (own == leaders[len(near)][1]).mean(1)
+                    led[(led < 0) & (alike >= LEADER)] = len(near)
+                    near.append(alike >= least)
+                names = np.array([leader for leader, _ in leaders])
+                links.append((names[led], ids[start:end]))
+                other, row = np.nonzero(near)
+                met = np.unique(np.stack([led[row], other]), axis=1)
+                links.append((names[met[0]], names[met[1]]))
             src, dst = (np.concatenate(x) for x in zip(*links, strict=True)) if links else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(src[src != dst]), pa.array(dst[src != dst])], ["src", "dst"])
     return link
 
 
@@ -182,10 +182,8 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
         .mapInArrow(_link_alike(similarity), "src long, dst long").distinct())
 
     members = unique.select("id", "copies", "words").join(groups, "id")
-    size = F.count(F.lit(1))
-    block = F.least(F.greatest(size / SPREAD, F.lit(LEAST_BLOCK)), F.lit(BLOCK_DOCUMENTS))
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(size / block, F.sum("words") / BLOCK_WORDS)).cast("int").alias("blocks"))
+    blocks = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("words") / BLOCK_WORDS)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "component")
               .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
               .select("id", "component", "copies", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
