@@ -172,13 +172,15 @@ def similar_documents(documents: DataFrame, similarity: float = SIMILARITY,
 
     # Copies are compared once, through the one with the smallest id.
     first = signed.groupBy("copy").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    unique = signed.join(first.select("id", "copies"), "id")
-    meetings = unique.select("id", "marks", F.posexplode("prefixes").alias("tree", "prefix"))
+    unique = signed.drop("marks").join(first.select("id", "copies"), "id")
+    meetings = unique.select("id", F.posexplode("prefixes").alias("tree", "prefix"))
     shared = stored(meetings.groupBy("tree", "prefix").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                     .where("first < last").select("tree", "prefix"), "prefixes")
     node = ["tree", "prefix"]
+    # Marks are large, so only documents that met others fetch theirs.
+    met = meetings.join(shared, node).join(signed.select("id", "marks"), "id")
     groups = connected_components(
-        meetings.join(shared, node).select(*node, "id", "marks").repartition(*node).sortWithinPartitions(*node, "id")
+        met.select(*node, "id", "marks").repartition(*node).sortWithinPartitions(*node, "id")
         .mapInArrow(_link_alike(similarity), "src long, dst long").distinct())
 
     members = unique.select("id", "copies", "words").join(groups, "id")
