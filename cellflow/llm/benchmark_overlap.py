@@ -2,7 +2,8 @@
 
 Documents and benchmark items are both reduced to the smallest short-gram hash of each window of
 ``span`` words. A shared window has the same smallest gram on both sides, so joining the two sets of
-fingerprints misses none. Each joined pair is then extended to the exact words that the two share.
+fingerprints misses none. A short gram may be common, so each fingerprint carries the hash of its whole window, and
+only equal windows meet. What they cover in a document are the exact words that it shares with the benchmark.
 """
 
 from __future__ import annotations
@@ -24,32 +25,33 @@ FILTER_BITS = 1 << 22
 
 
 def _fingerprints(span: int, gram: int, lengths: list[int], of_items: bool, wanted):
-    """Winnowed grams of each text, and for items shorter than a window, grams of just their length."""
+    """The winnowed gram of each window with the window's hash; items shorter than a window are one of just their length."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8), bitorder="little")
         for batch in text_slices(batches):
             words = split_words(batch.column("text"), ALPHANUMERIC)
-            _, chosen, hashes = window_minima(words, gram, span)
-            found = [(hashes, np.unique(chosen))]
+            at, chosen, hashes = window_minima(words, gram, span)
+            found = [(hashes[chosen], gram_hashes(words, span)[0][at], at)]
             for n in lengths:
                 hashes, whole = gram_hashes(words, n)
                 if of_items:
                     whole &= np.repeat(words.counts() == n, words.counts())
-                found.append((hashes ^ np.uint64(n), np.flatnonzero(whole)))
-            keys = np.concatenate([h[at] for h, at in found])
-            text = words.text_of()[np.concatenate([at for _, at in found])]
+                at = np.flatnonzero(whole)
+                found.append((hashes[at] ^ np.uint64(n), hashes[at], at))
+            grams, windows, at = (np.concatenate(x) for x in zip(*found, strict=True))
             if bits is not None:
-                kept = bits[keys % np.uint64(FILTER_BITS)] == 1
-                keys, text = keys[kept], text[kept]
+                kept = (bits[grams % np.uint64(FILTER_BITS)] & bits[windows % np.uint64(FILTER_BITS)]) == 1
+                grams, windows, at = grams[kept], windows[kept], at[kept]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), batch.column("id").take(pa.array(text))], ["key", "id"])
+                [pa.array(grams.view(np.int64)), pa.array(windows.view(np.int64)), batch.column("id").take(pa.array(words.text_of()[at]))],
+                ["gram", "window", "id"])
     return find
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         counts = split_words(batch.column("text"), ALPHANUMERIC).counts()
-        yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int32())], ["n"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int32())], ["item", "text", "n"])
 
 
 def _extend(span: int):
@@ -62,16 +64,15 @@ def _extend(span: int):
                 start, end = words.first[i], words.first[i + 1]
                 covered = np.zeros(end - start + 1, np.int64)
                 for item in batch.column("items")[int(i)].as_py():
-                    own = split_words(pa.array([item["text"]]), ALPHANUMERIC)
-                    n = min(span, len(own.hashes))
+                    n = min(span, item["id"]["n"])
                     if n not in grams:
                         grams[n] = gram_hashes(words, n)[0]
-                    windows = gram_hashes(own, n)[0][:len(own.hashes) - n + 1]
+                    windows = np.array(item["windows"], np.int64).view(np.uint64)
                     at = np.flatnonzero(np.isin(grams[n][start:max(start, end - n + 1)], windows))
                     if len(at):
                         covered[at] += 1
                         covered[at + n] -= 1
-                        names[i].append(item["item"])
+                        names[i].append(item["id"]["item"])
                 hit[i] = np.count_nonzero(np.cumsum(covered[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts(), pa.int64()), pa.array(hit),
@@ -96,14 +97,14 @@ def benchmark_overlap(spark: SparkSession, documents: DataFrame, benchmark: Data
     key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("id", key)
     items = (benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
-                              F.col("text").cast("string").alias("text")).where("text is not null")
-             .distinct().select(F.struct("item", "text").alias("id"), "text"))
-    lengths = [row.n for row in items.mapInArrow(_word_counts, "n int").where(F.col("n").between(1, span - 1))
-               .distinct().collect()]
-    row = F.lit(0).cast("long").alias("key")
-    wanted = items.mapInArrow(_fingerprints(span, gram, lengths, True, None), items.select(row, "id").schema).distinct()
-
-    marks = (wanted.select((F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))).cast("int").alias("place"))
+                              F.col("text").cast("string").alias("text")).where("text is not null").distinct()
+             .mapInArrow(_word_counts, "item string, text string, n int").select(F.struct("item", "n").alias("id"), "text"))
+    lengths = [row.n for row in items.select("id.n").where(F.col("n").between(1, span - 1)).distinct().collect()]
+    marked = "gram long, window long, id "
+    wanted = items.mapInArrow(_fingerprints(span, gram, lengths, True, None), marked + "struct<item:string,n:int>").distinct()
+
+    marks = (wanted.select(F.explode(F.array("gram", "window")).alias("key"))
+             .select((F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))).cast("int").alias("place"))
              .groupBy(F.expr("place div 32").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, place % 32))").alias("bits")).collect())
     table = np.zeros(FILTER_BITS // 32, "<u4")
@@ -111,10 +112,10 @@ def benchmark_overlap(spark: SparkSession, documents: DataFrame, benchmark: Data
         table[mark.word] = mark.bits
     filter_bits = spark.sparkContext.broadcast(table.tobytes())
 
-    found = docs.select("id", "text").mapInArrow(
-        _fingerprints(span, gram, lengths, False, filter_bits), docs.select(row, "id").schema)
-    pairs = found.distinct().join(wanted.withColumnRenamed("id", "item"), "key").select("id", "item").distinct()
-    candidates = pairs.groupBy("id").agg(F.collect_list("item").alias("items"))
+    found = docs.select("id", "text").mapInArrow(_fingerprints(span, gram, lengths, False, filter_bits), marked + "long")
+    shared = found.distinct().join(wanted.withColumnRenamed("id", "item"), ["gram", "window"])
+    candidates = (shared.groupBy("id", "item").agg(F.collect_set("window").alias("windows"))
+                  .groupBy("id").agg(F.collect_list(F.struct(F.col("item").alias("id"), "windows")).alias("items")))
     result = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
                          F.array(F.lit("")).alias("items")).schema
     return docs.join(candidates, "id", "left").mapInArrow(_extend(span), result)
