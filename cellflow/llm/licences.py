@@ -1,10 +1,11 @@
 """Detection of licence notices by a paragraph classifier, confirmed against licence templates.
 
-A multinomial logistic regression on hashed words and word pairs assigns each line of a text to a
-licence family or to "unknown". It is trained on the templates below, on pieces of them, and on ordinary
-lines of the corpus. Its probabilities are calibrated on examples set aside, and a prediction only counts
-if the line's word pairs are largely those of the family's templates and it has the words that tell the
-family from related ones.
+Lines that a sentence runs across are first joined into a paragraph, so that notices are read whole
+however they are wrapped or commented out. A multinomial logistic regression on hashed words and word pairs
+assigns each paragraph to a licence family or to "unknown". It is trained on the templates below, on pieces
+of them, and on ordinary lines of the corpus. Its probabilities are calibrated on examples set aside, and a
+prediction only counts if the paragraph's word pairs are largely those of the family's templates and it has
+the words that tell the family from related ones. Lines outside the paragraphs found are judged alone.
 """
 
 from __future__ import annotations
@@ -27,8 +28,17 @@ BUCKETS = 4096
 LEAST_PROBABILITY = 0.5
 #: Notices are often broken into lines of about so many words.
 LINE_WORDS = 8
-#: Share of a line's word pairs that must occur in the family's templates.
+#: Share of a paragraph's word pairs that must occur in the family's templates.
 LEAST_LIKENESS = 0.6
+#: A passage of fewer words only counts if it speaks of rights or a licence.
+STATEMENT_WORDS = 6
+STATEMENT = r"(?i)licen[cs]e|rights? reserved|public domain|creative commons|\bcc\b|gpl"
+
+#: A sentence ends with its line after a full stop or colon, or after a licence's name or an address if the next
+#: line starts with a capital.
+_STOP = r"[.!?:][^\pL\pN]*$"
+_NAME = r"(?i)(\blicen[cs]e|://\S*)[^\pL\pN]*$"
+_CAPITAL = r"^[^\pL\pN]*\p{Lu}"
 
 
 def _creative_commons(name: str, code: str) -> list[str]:
@@ -265,41 +275,92 @@ def train_licences(ordinary: list[str], rounds: int = 300) -> LicenceModel:
     return LicenceModel(weights * scale, bias * scale)
 
 
+def _has(lines: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(lines, pattern).to_numpy(False).astype(bool)
+
+
+def _paragraphs(lines: pa.Array, text: np.ndarray) -> np.ndarray:
+    """Where paragraphs start: a line without words, the end of a sentence and the end of a text close them."""
+    worded = _has(lines, r"[\pL\pN]")
+    ends = _has(lines, _STOP)
+    ends[:-1] |= _has(lines, _NAME)[:-1] & _has(lines, _CAPITAL)[1:]
+    runs_on = worded[:-1] & worded[1:] & ~ends[:-1] & (text[:-1] == text[1:])
+    return np.flatnonzero(np.concatenate([[True], ~runs_on]))
+
+
+def _judge(model: LicenceModel, passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The passages that belong to a notice, with their families, probabilities and likenesses."""
+    passages = pc.replace_substring_regex(passages, HOLDER, r"\1 \2")
+    bucket, passage, count = _grams(split_words(passages, ALPHANUMERIC))
+    norm = np.sqrt(np.maximum(count, 1))[:, None]
+    scores = np.column_stack([np.bincount(passage, model.weights[bucket, k], minlength=len(count))
+                              for k in range(len(FAMILIES))]) / norm + model.bias
+    at = np.flatnonzero(scores[:, 1:].max(1) > scores[:, 0])
+    near = passages.take(pa.array(at))
+    probability = _probabilities(np.where(_possible(near), scores[at], -np.inf))
+    best = probability.argmax(1)
+    probability = probability[np.arange(len(at)), best]
+    words = split_words(near, ALPHANUMERIC)
+    like = _likeness(words)[np.arange(len(at)), best]
+    found = (best > 0) & (probability >= LEAST_PROBABILITY) & (like >= LEAST_LIKENESS)
+    found &= (words.counts() >= STATEMENT_WORDS) | _has(near, STATEMENT)
+    return at[found], best[found], probability[found], like[found]
+
+
+def _own_lines(lines: pa.Array, first: np.ndarray, end: np.ndarray, family: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take lines of other text off both ends of the paragraphs found, such as a title without a full stop."""
+    size = end - first
+    line = np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
+    paragraph = np.repeat(np.arange(len(size)), size)
+    words = split_words(lines.take(pa.array(line)), ALPHANUMERIC)
+    own = _likeness(words)[np.arange(len(line)), family[paragraph]] >= 0.5
+    for i in np.flatnonzero(words.counts() == 1):       # without a pair, the word itself decides
+        texts = TEMPLATES[FAMILIES[family[paragraph[i]]]]
+        own[i] = words.hashes[words.first[i]] in split_words(pa.array(texts), ALPHANUMERIC).hashes
+    low, high = end.copy(), first.copy()
+    np.minimum.at(low, paragraph[own], line[own])
+    np.maximum.at(high, paragraph[own], line[own] + 1)
+    return np.where(low < high, low, first), np.where(low < high, high, end)
+
+
 def _scan(model: LicenceModel):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             split = pc.split_pattern(batch.column("text"), "\n")
-            first = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(False))])
-            lines = pc.replace_substring_regex(split.flatten(), HOLDER, r"\1 \2")
-            bucket, line, count = _grams(split_words(lines, ALPHANUMERIC))
-            norm = np.sqrt(np.maximum(count, 1))[:, None]
-            scores = np.column_stack([np.bincount(line, model.weights[bucket, k], minlength=len(count))
-                                      for k in range(len(FAMILIES))]) / norm + model.bias
-            at = np.flatnonzero(scores[:, 1:].max(1) > scores[:, 0])
-            near = lines.take(pa.array(at))
-            probability = _probabilities(np.where(_possible(near), scores[at], -np.inf))
-            best = probability.argmax(1)
-            probability = probability[np.arange(len(at)), best]
-            like = _likeness(split_words(near, ALPHANUMERIC))[np.arange(len(at)), best]
-            found = (best > 0) & (probability >= LEAST_PROBABILITY) & (like >= LEAST_LIKENESS)
-            at, best, probability, like = at[found], best[found], probability[found], like[found]
-            text = np.searchsorted(first, at, side="right") - 1
+            size = pc.list_value_length(split).to_numpy(False)
+            lines, text = split.flatten(), np.repeat(np.arange(len(size)), size)
+            start = _paragraphs(lines, text)
+            edges = np.append(start, len(lines))
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), lines), " ")
+            at, *verdict = _judge(model, joined)
+            first, end = _own_lines(lines, edges[at], edges[at + 1], verdict[0])
+            # One row for each line of the paragraphs found.
+            size = end - first
+            line = np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
+            paragraph, verdict = np.repeat(first, size), [np.repeat(v, size) for v in verdict]
+            # Other lines of longer paragraphs can still be statements of their own.
+            alone = np.repeat(np.diff(edges) > 1, np.diff(edges))
+            alone[line] = False
+            alone = np.flatnonzero(alone)
+            at, *more = _judge(model, lines.take(pa.array(alone)))
+            line, paragraph = np.append(line, alone[at]), np.append(paragraph, alone[at])
+            best, probability, like = (np.append(v, m) for v, m in zip(verdict, more, strict=True))
+            before = np.searchsorted(text, text[line])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(text)), pa.array(at - first[text], pa.int32()),
-                 pa.array(np.array(FAMILIES)[best].tolist(), pa.string()),
-                 pa.array(probability.astype(float)), pa.array(like)],
-                ["doc_id", "line", "family", "probability", "likeness"])
+                [batch.column("doc_id").take(pa.array(text[line])), pa.array(line - before, pa.int32()),
+                 pa.array(paragraph - before, pa.int32()), pa.array(np.array(FAMILIES)[best].tolist(), pa.string()),
+                 pa.array(probability.astype(float)), pa.array(like.astype(float))],
+                ["doc_id", "line", "paragraph", "family", "probability", "likeness"])
     return scan
 
 
 def find_licences(documents: DataFrame, ordinary_lines: int = ORDINARY_LINES) -> DataFrame:
-    """The lines that are paragraphs of a licence notice, with the licence family.
-
-    Where a paragraph is broken into several lines, those are found whose own words tell the family.
+    """The lines of licence notices, with the licence family.
 
     Takes ``doc_id`` and ``text``; other columns are ignored, and null or empty texts have no notices.
-    Returns ``doc_id``, ``line`` (from 0), ``family``, its calibrated ``probability``, and ``likeness``,
-    the share of the line's word pairs that the family's templates have. At most ``ordinary_lines``
+    Returns ``doc_id``, ``line`` (from 0), ``paragraph``, the first line of the notice's paragraph,
+    ``family``, its calibrated ``probability``, and ``likeness``, the share of the paragraph's word pairs
+    that the family's templates have. At most ``ordinary_lines``
     lines, of documents chosen by a hash of their ids, serve as examples of other text.
     """
     docs = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -308,8 +369,8 @@ def find_licences(documents: DataFrame, ordinary_lines: int = ORDINARY_LINES) ->
     lines = (docs.join(F.broadcast(chosen), "doc_id").select(F.explode(F.split("text", "\n")).alias("line"))
              .orderBy(F.xxhash64("line"), "line"))
     model = train_licences([row.line for row in lines.limit(ordinary_lines).collect()])
-    schema = docs.select("doc_id", F.lit(0).alias("line"), F.lit("").alias("family"), F.lit(0.0).alias("probability"),
-                         F.lit(0.0).alias("likeness")).schema
+    schema = docs.select("doc_id", F.lit(0).alias("line"), F.lit(0).alias("paragraph"), F.lit("").alias("family"),
+                         F.lit(0.0).alias("probability"), F.lit(0.0).alias("likeness")).schema
     return docs.mapInArrow(_scan(model), schema)
 
 
