@@ -22,6 +22,11 @@ def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).select("file", "line")
 
 
+def _in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows laid out so that the files written, one after another, hold them in order."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def quarantine(rejected: DataFrame, path: str) -> None:
     """Write rejected lines, with their file, to ``path`` and their number to ``<path>-count``."""
     rejected.select("file", "line").write.parquet(path)
@@ -74,6 +79,16 @@ def run_scores_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouping.sort_within_key(pairs, "name", "score")
 
 
+def scores_sorted_by_name_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
+                              fmt: str = "text") -> DataFrame:
+    """Every score as a ``name<TAB>score`` line, by name and then by number; rejected lines go to ``<output>-rejected``."""
+    pairs, bad = records.parse_score_pairs(load_lines(spark, inputs, fmt))
+    quarantine(bad, output + "-rejected")
+    scores = grouping.sort_within_key(pairs, "name", "score")
+    text_sinks.write_kv_text(_in_order(scores, "name", "position"), output, "name", "score")
+    return scores
+
+
 def run_approx_score_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median score per name over all name-score pairs, with a bounded rank error."""
     pairs, _ = records.parse_score_pairs(_lines(spark, data_dir, "score_lines"))
@@ -128,6 +143,13 @@ def run_call_reverse_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return _call_reverse_index(spark, _lines(spark, data_dir, "call_lines"), scratch_path(spark, "call-index"))
 
 
+def split_calls_by_caller_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
+                              fmt: str = "text") -> DataFrame:
+    """Each call line, unchanged, in the folder of ``output`` named by its first field."""
+    text_sinks.split_by_field(load_lines(spark, inputs, fmt), output, 0, " ")
+    return text_sinks.read_routed(spark, output)
+
+
 def run_split_calls_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each call line unchanged into the output folder named by its first field, then read them back."""
     out = scratch_path(spark, "calls-by-caller")
@@ -149,11 +171,21 @@ def run_secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("caller").alias("group"), "position", "line")
 
 
+def call_report_job(spark: SparkSession, inputs: str | Sequence[str], output: str, fmt: str = "text") -> DataFrame:
+    """A printable report of all calls: a line of hyphens before each caller's lines, ordered by callee.
+    Skipped lines go to ``<output>-skipped``."""
+    calls, skipped = records.parse_calls(load_lines(spark, inputs, fmt))
+    quarantine(skipped, output + "-skipped")
+    return _call_report(calls, output)
+
+
+def _call_report(calls: DataFrame, output: str) -> DataFrame:
+    report = stored(grouping.with_headers(grouping.secondary_sort(calls, "caller", "callee"), "caller"), "call-report")
+    text_sinks.write_lines(_in_order(report, "caller", "position"), output)
+    return report
+
+
 def run_call_report_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report of all calls, written as text: a line of hyphens before each caller's lines, ordered by callee."""
     calls, _ = records.parse_calls(_lines(spark, data_dir, "call_lines"))
-    report = stored(grouping.with_headers(grouping.secondary_sort(calls, "caller", "callee"), "caller"), "call-report")
-    order = ["caller", "position"]
-    text_sinks.write_lines(report.repartitionByRange(*order).sortWithinPartitions(*order),
-                           scratch_path(spark, "call-report-text"))
-    return report
+    return _call_report(calls, scratch_path(spark, "call-report-text"))

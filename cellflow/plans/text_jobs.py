@@ -96,10 +96,19 @@ def run_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- routed word counts -----------------------------------------------------------------------
 
+def word_count_by_initial_job(spark: SparkSession, inputs: str | Sequence[str], output: str,
+                              fmt: str = "text") -> DataFrame:
+    """``word,count`` lines in one folder of ``output`` per lower-cased initial letter, other initials shared."""
+    return _word_count_by_initial(spark, load_lines(spark, inputs, fmt), output)
+
+
 def run_word_count_by_initial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts routed into one output folder per lower-cased initial letter, other initials shared."""
-    out = scratch_path(spark, "word-count-by-initial")
-    routed = stored(text.word_count_by_initial(_doc_lines(spark, data_dir)), "counts-by-initial")
+    return _word_count_by_initial(spark, _doc_lines(spark, data_dir), scratch_path(spark, "word-count-by-initial"))
+
+
+def _word_count_by_initial(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
+    routed = stored(text.word_count_by_initial(lines), "counts-by-initial")
     text_sinks.write_routed(routed, out, "route",
                             F.concat(F.col("word"), F.lit(","), F.col("count").cast("string")))
     back = text_sinks.read_routed(spark, out)
@@ -147,6 +156,14 @@ def load_word_counts(spark: SparkSession, lines: DataFrame, table: str, new_tabl
     return read_cells(spark, new_table)
 
 
+def word_count_table_job(spark: SparkSession, inputs: str | Sequence[str], output: str, fmt: str = "text") -> DataFrame:
+    """Word counts as a new cell table in ``output``, one row per word."""
+    # The range partitioning reads its input twice, so the counts are stored first.
+    counts = stored(word_count_to_table(load_lines(spark, inputs, fmt), int(time.time() * 1000)), "word-cells")
+    write_cells(counts, output)
+    return read_cells(spark, output)
+
+
 def run_word_count_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load word counts into a cell table, one row per word, replacing the counts of an earlier run."""
     table = scratch_path(spark, "word-table")
