@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.session import read_table, scratch_path, table_path
 from cellflow.streaming import jobs
-from cellflow.streaming.batch_table import read_batches, read_latest, read_merged, read_sums
+from cellflow.streaming.batch_table import read_batches, read_latest, read_sums
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,7 +39,7 @@ def run_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_friend_list_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's newest friend list, from a stream of saved lists in any order."""
     path = _run(jobs.start_friend_lists, spark, data_dir, "friend_puts", "stream-friend-lists")
-    return read_merged(spark, path, jobs.FRIENDS_SCHEMA)
+    return jobs.read_friend_lists(spark, path)
 
 
 def run_domain_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def run_visit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cell_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of user puts to a stored cell table so it always holds the latest value per cell."""
     path = _run(jobs.start_cell_upsert, spark, data_dir, "user_cells", "stream-cell-upsert")
-    return read_merged(spark, path, jobs.CELL_SCHEMA)
+    return jobs.read_upserted(spark, path)

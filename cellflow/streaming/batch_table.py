@@ -1,8 +1,8 @@
-"""Tables maintained by streaming jobs, with one folder per micro-batch: of changed rows, or of the whole table."""
+"""Tables maintained by streaming jobs, with one folder per micro-batch, which holds what the batch adds or changes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,30 +37,3 @@ def read_sums(spark: SparkSession, path: str, schema: str, keys: Sequence[str])
     """Per key, the sums of what the batches counted."""
     rows = read_batches(spark, path, schema)
     return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in (*keys, "batch_id")))
-
-
-def merge_writer(path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
-                 start: DataFrame | None = None):
-    """A ``foreachBatch`` function that merges each batch into the table as the batch before left it.
-
-    ``merge(table, batch)`` returns the whole new table, which becomes ``path/batch_id=<n>``. The first
-    batch is merged into ``start``. A replayed batch meets the same earlier table and gives the same
-    result. Read the current table with :func:`read_merged`.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id:
-            table = spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
-        else:
-            table = start if start is not None else spark.createDataFrame([], schema)
-        merge(table, batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
-def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table as the newest batch left it."""
-    tables = read_batches(spark, path, schema)
-    newest = tables.agg(F.max("batch_id")).first()[0]
-    return tables.where(F.col("batch_id") == newest).drop("batch_id")

@@ -18,7 +18,7 @@ from cellflow.functions.text import tokens
 from cellflow.operators.cells import CELL_COLUMNS, current_cells
 from cellflow.operators.people import latest_lists
 from cellflow.operators.requests import join_visits, request_log_cells, sessions
-from cellflow.streaming.batch_table import batch_writer, merge_writer, read_batches
+from cellflow.streaming.batch_table import batch_writer, read_batches
 from cellflow.streaming.deliveries import first_deliveries
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
@@ -117,20 +117,38 @@ def read_visits(spark: SparkSession, table: str, gap_seconds: int = VISIT_GAP) -
 
 def start_cell_upsert(puts: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                       name: str | None = None, start: DataFrame | None = None) -> StreamingQuery:
-    """Merge each batch of puts into the stored table, at first ``start``. The greatest ``ts`` of a cell
-    wins, then the greatest value, whatever the arrival order."""
-    def merge(cells: DataFrame, batch: DataFrame) -> DataFrame:
-        return current_cells(cells.select(*CELL_COLUMNS).unionByName(batch.select(*CELL_COLUMNS)))
+    """Add each batch's puts to the stored table, which at first holds ``start``.
 
-    return _start(puts, merge_writer(table, CELL_SCHEMA, merge, start), checkpoint, "append", available_now, name)
+    A batch stores only its own latest value of each cell, so its cost doesn't grow with the table.
+    :func:`read_upserted` resolves them.
+    """
+    write = batch_writer(table)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*CELL_COLUMNS)
+        if batch_id == 0 and start is not None:
+            new = start.select(*CELL_COLUMNS).unionByName(new)
+        write(current_cells(new), batch_id)
+
+    return _start(puts, add, checkpoint, "append", available_now, name)
+
+
+def read_upserted(spark: SparkSession, table: str) -> DataFrame:
+    """The table's current cells. The greatest ``ts`` of a cell wins, then the greatest value, whatever
+    the arrival order."""
+    return current_cells(read_batches(spark, table, CELL_SCHEMA)).select(*CELL_COLUMNS)
 
 
 def start_friend_lists(saves: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                        name: str | None = None) -> StreamingQuery:
-    """Keep each person's newest friend list. A save may arrive in several batches, and late or repeated
-    saves change nothing."""
-    def merge(lists: DataFrame, batch: DataFrame) -> DataFrame:
-        known = lists.select("person_id", F.explode_outer("friends").alias("friend_id"), "ts")
-        return latest_lists(known.unionByName(batch.select("person_id", "friend_id", "ts")))
+    """Store each batch's newest friend list of each person; :func:`read_friend_lists` gives the newest of all."""
+    write = batch_writer(table)
+    return _start(saves, lambda batch, batch_id: write(latest_lists(batch), batch_id), checkpoint, "append",
+                  available_now, name)
+
 
-    return _start(saves, merge_writer(table, FRIENDS_SCHEMA, merge), checkpoint, "append", available_now, name)
+def read_friend_lists(spark: SparkSession, table: str) -> DataFrame:
+    """``(person_id, friends, ts)`` of each person's newest save. A save may have arrived in several batches, and late
+    or repeated saves change nothing."""
+    lists = read_batches(spark, table, FRIENDS_SCHEMA)
+    return latest_lists(lists.select("person_id", F.explode_outer("friends").alias("friend_id"), "ts"))

@@ -7,7 +7,7 @@ from cellflow.operators import text
 from cellflow.operators.cells import current_cells
 from cellflow.operators.requests import request_log_cells, sessions
 from cellflow.streaming import deliveries, jobs
-from cellflow.streaming.batch_table import read_batches, read_latest, read_merged, read_sums
+from cellflow.streaming.batch_table import read_batches, read_latest, read_sums
 
 from .conftest import as_set
 
@@ -44,7 +44,7 @@ def test_cell_upsert_stream_ignores_arrival_order(spark, small_dir, scratch):
     table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
     stream = jobs.read_stream(spark, src, None, puts.schema, max_files_per_trigger=1)
     jobs.start_cell_upsert(stream, table, ck).awaitTermination()
-    got = as_set(read_merged(spark, table, jobs.CELL_SCHEMA))
+    got = as_set(jobs.read_upserted(spark, table))
     assert got == as_set(current_cells(puts))
 
 
@@ -66,8 +66,10 @@ def test_cells_are_merged_into_an_existing_table_across_restarts(spark, scratch)
         _drop_file(spark, scratch + "/src", n, rows, jobs.CELL_SCHEMA)
         stream = jobs.read_stream(spark, scratch + "/src/*", None, jobs.CELL_SCHEMA)
         jobs.start_cell_upsert(stream, table, ck, start=start).awaitTermination()
-    assert as_set(read_merged(spark, table, jobs.CELL_SCHEMA)) == [
+    assert as_set(jobs.read_upserted(spark, table)) == [
         ("r", "f", "old", "kept", 5), ("r", "f", "q", "newest", 9), ("s", "f", "q", "", 1)]
+    # The second batch stores only what it brought.
+    assert read_batches(spark, table, jobs.CELL_SCHEMA).where("batch_id = 1").count() == 2
 
 
 def test_friend_lists_join_parts_of_a_save_and_ignore_late_ones(spark, scratch):
@@ -77,7 +79,7 @@ def test_friend_lists_join_parts_of_a_save_and_ignore_late_ones(spark, scratch):
         _drop_file(spark, scratch + "/src", n, rows, schema)
         stream = jobs.read_stream(spark, scratch + "/src/*", None, schema)
         jobs.start_friend_lists(stream, table, ck).awaitTermination()
-    assert as_set(read_merged(spark, table, jobs.FRIENDS_SCHEMA)) == [(1, [2, 4], 5), (3, [], 1)]
+    assert as_set(jobs.read_friend_lists(spark, table)) == [(1, [2, 4], 5), (3, [], 1)]
 
 
 def test_log_streams_count_redelivered_and_late_requests_once(spark, small_dir, scratch, monkeypatch):
