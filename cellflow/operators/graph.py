@@ -9,12 +9,21 @@ checkpoint between them to keep plans short and survive lost executors.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cellflow.operators.joins import floor_lookup
 from cellflow.operators.ordering import top_k_per_group
-from cellflow.session import work_root
+from cellflow.session import stored, work_root
+
+#: Pairs of a seed and an item that one task counts, on average.
+TASK_PAIRS = 1 << 20
 
 
 def edges_from_cells(cells: DataFrame, src: str = "row_key", dst: str = "qualifier") -> DataFrame:
@@ -55,10 +64,48 @@ def co_readers(edges: DataFrame, seeds: DataFrame | Column) -> DataFrame:
 
 def co_occurrence(edges: DataFrame, seeds: DataFrame | Column) -> DataFrame:
     """``(seed, item, count)``: how many distinct readers of the seed read each item (the seed
-    included, with its own reader count). Counting is a partial/final aggregation."""
+    included, with its own reader count).
+
+    Seeds are dealt over the rows of a grid and items over its columns. Each reader sends a cell of the grid
+    the lists of their seeds and items that belong there, and pairs are made and counted within the cell. So
+    the pairs, whose number grows with the square of what a reader read, are never shuffled, and those of one
+    reader, seed or item are spread over many tasks.
+    """
     readers = seed_neighbours(edges, seeds, "dst").withColumnRenamed("other", "reader")
-    pairs = readers.join(edges.select(F.col("src").alias("reader"), F.col("dst").alias("item")), "reader")
-    return pairs.groupBy("seed", "item").agg(F.count(F.lit(1)).alias("count"))
+    items = edges.select(F.col("src").alias("reader"), F.col("dst").alias("item"))
+    n_pairs = (readers.groupBy("reader").agg(F.count(F.lit(1)).alias("n"))
+               .join(items.groupBy("reader").agg(F.count(F.lit(1)).alias("m")), "reader")
+               .agg(F.sum(F.col("n") * F.col("m"))).first()[0] or 0)
+    tasks = max(-(-n_pairs // TASK_PAIRS), edges.sparkSession.sparkContext.defaultParallelism)
+    side = math.isqrt(tasks - 1) + 1
+    rows = (readers.groupBy("reader", F.pmod(F.xxhash64("seed"), F.lit(side)).alias("row"))
+            .agg(F.collect_list("seed").alias("seeds")))
+    # In structs, as a list would lose an item that is null.
+    columns = (items.groupBy("reader", F.pmod(F.xxhash64("item"), F.lit(side)).alias("column"))
+               .agg(F.collect_list(F.struct("item")).alias("items")))
+    cell = (F.col("row") * side + F.col("column")).cast("int")
+    ids = edges.schema["dst"].dataType
+    schema = StructType([StructField("seed", ids), StructField("item", ids), StructField("count", LongType())])
+    return (rows.join(columns, "reader").select(cell.alias("cell"), "seeds", "items")
+            .repartitionById(side * side, F.col("cell")).groupBy("cell").applyInArrow(_count_pairs, schema))
+
+
+def _count_pairs(cell: pa.Table) -> pa.Table:
+    """How many rows of ``cell (seeds, items)`` hold each pair of a seed and an item."""
+    seed_lists, item_lists = (pa.concat_arrays(cell[name].chunks) for name in ("seeds", "items"))
+    seeds = seed_lists.flatten().dictionary_encode()
+    items = pc.struct_field(item_lists.flatten(), 0).dictionary_encode(null_encoding="encode")
+    n_items = item_lists.value_lengths().to_numpy()
+    # Every seed of a row meets the row's items, which follow one another from its first one.
+    row = np.repeat(np.arange(len(cell)), seed_lists.value_lengths().to_numpy())
+    met = n_items[row].astype("int64")
+    first = (np.cumsum(n_items, dtype="int64") - n_items)[row]
+    item = np.arange(met.sum()) + np.repeat(first - (np.cumsum(met) - met), met)
+    width = len(items.dictionary)
+    pairs = np.repeat(seeds.indices.to_numpy().astype("int64") * width, met) + items.indices.to_numpy()[item]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pa.table({"seed": seeds.dictionary.take(pa.array(pairs // width)),
+                     "item": items.dictionary.take(pa.array(pairs % width)), "count": counts})
 
 
 def recommendations(edges: DataFrame, seeds: DataFrame | Column, k: int = 10) -> DataFrame:
@@ -165,7 +212,8 @@ def floor_co_occurrence(edges: DataFrame, requests: DataFrame) -> DataFrame:
     Each distinct ``request`` takes the greatest known item ``<=`` it, named ``book``. One below all
     items gives no row. Requests with the same book share its counts.
     """
-    found = floor_lookup(edges.select("dst"), requests, key="dst", probe="request", out="book")
+    # Stored, so that Spark knows it is small and doesn't shuffle the counts to join it.
+    found = stored(floor_lookup(edges.select("dst"), requests, key="dst", probe="request", out="book"), "found-books")
     counts = co_occurrence(edges, found.select("book")).withColumnRenamed("seed", "book")
     return found.join(counts, "book").select("request", "book", "item", "count")
 

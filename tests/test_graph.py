@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellflow.operators import graph
 from cellflow.plans.graph_jobs import place_hierarchy, run_caller_rank
@@ -101,3 +102,16 @@ def test_caller_rank(spark, small_dir):
 
 def test_link_rank_of_no_links(spark):
     assert graph.link_rank(edges(spark, [])).count() == 0
+
+
+def test_co_occurrence_of_a_heavy_reader_is_counted_in_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_PAIRS", 20)
+    read = {("r1", f"b{i}") for i in range(30)} | {("r2", "b1"), ("r2", "b2"), ("r3", "b1"), ("r3", None)}
+    expected = {}
+    for reader, seed in read:
+        for other, item in read:
+            if reader == other and seed in ("b1", "b7"):
+                expected[seed, item] = expected.get((seed, item), 0) + 1
+    got = graph.co_occurrence(edges(spark, sorted(read, key=str)), F.col("dst").isin("b1", "b7"))
+    assert got.rdd.getNumPartitions() >= len(read) * 2 // 20
+    assert {(s, i): n for s, i, n in got.collect()} == expected and got.count() == len(expected)
