@@ -2,6 +2,8 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cellflow.operators import layout
@@ -38,6 +40,33 @@ def test_long_and_frequent_routes(spark, scratch, monkeypatch):
     assert 2 <= len(_files(os.path.join(out, "route=busy"))) <= 10
 
 
+def test_the_folder_of_a_route_holds_nothing_but_its_lines(spark, scratch):
+    out = os.path.join(scratch, "alone")
+    text_sinks.split_by_field(lines_df(spark, [("f", f"{i % 40} {i}") for i in range(80)], 3), out)
+    folders = glob.glob(os.path.join(out, "route=*"))
+    # Hidden files would each cost as much time as the lines.
+    assert len(folders) == 40 and all(len(os.listdir(folder)) == 1 for folder in folders)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+@pytest.mark.parametrize("local", [True, False])
+def test_routed_output_follows_the_save_mode(spark, scratch, monkeypatch, local):
+    if not local:
+        monkeypatch.setattr(text_sinks, "_local_root", lambda special: None)
+    out = os.path.join(scratch, "a b#c")
+    first, second = (lines_df(spark, [("f", x) for x in lines]) for lines in (["1 a", "?/% b"], ["1 c", ""]))
+    routed = lambda: sorted(r.line for r in text_sinks.read_routed(spark, out).collect())
+    text_sinks.split_by_field(first, out)
+    with pytest.raises(AnalysisException):
+        text_sinks.split_by_field(second, out)
+    text_sinks.split_by_field(second, out, mode="ignore")
+    assert routed() == ["1 a", "?/% b"]
+    text_sinks.split_by_field(second, out, mode="append")
+    assert routed() == ["", "1 a", "1 c", "?/% b"]
+    text_sinks.split_by_field(second, out, mode="overwrite")
+    assert routed() == ["", "1 c"]
+
+
 def test_text_keeps_carriage_returns_and_unicode_line_breaks(spark, scratch):
     # Made-up lines with every character that some reader takes for the end of a line.
     rows = [("f", "a b\r"), ("f", "a b"), ("f", "a x\ry"), ("f", "a \u0085\u2028")]
