@@ -228,28 +228,43 @@ def link_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     between ``low`` and ``high`` times what the last one did, so does each later round. The sum of all
     later rounds is thus known within bounds, and rounds end once these lie within ``tolerance`` of
     every rank.
+
+    Links are dealt by their source once and stay there, so a round shuffles only nodes and what they pass on.
     """
     work_root(links.sparkSession)
     ends = links.select("src", "dst").distinct()
     degrees = ends.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     shares = ends.join(degrees, "src").select(
         F.col("src").alias("id"), "dst", (F.lit(damping) / F.col("degree")).alias("share")).checkpoint()
+    dealt = _dealt_by_source(shares)
     ids = shares.select("id").union(shares.select("dst")).distinct()
     nodes = ids.select("id", F.lit(1.0).alias("total"), F.lit(1.0).alias("moved")).checkpoint()
     later = None
     while later is None:
-        brought = (shares.join(nodes.where("moved > 0").select("id", "moved"), "id")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("moved")).alias("new")))
+        brought = _passed_on(dealt, nodes)
         new = F.coalesce("new", F.lit(0.0))
         nodes = nodes.join(brought, "id", "left").select(
             "id", (F.col("total") + new).alias("total"), new.alias("moved"),
             F.col("moved").alias("before")).checkpoint()
         later = _later_rounds(nodes, damping, tolerance)
+    dealt.unpersist()
     value = F.col("total") + later * F.col("moved")
     whole = nodes.agg(F.sum(value)).first()[0] or 1.0
     return nodes.select("id", (value / whole).alias("rank"))
 
 
+def _dealt_by_source(shares: DataFrame) -> DataFrame:
+    """``shares (id, dst, share)`` kept in the partitions that a join on ``id`` wants."""
+    partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shares.repartition(partitions, "id").persist()
+
+
+def _passed_on(dealt: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(id, new)``: what each node gets along its links from what ``nodes`` got in the last round."""
+    return (dealt.join(nodes.where("moved > 0").select("id", "moved"), "id")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("moved")).alias("new")))
+
+
 def _later_rounds(nodes: DataFrame, damping: float, tolerance: float) -> float | None:
     """What all later rounds bring, as a multiple of the last one, or None if it is not yet known well enough."""
     ratio = F.when(F.col("before") > 0, F.col("moved") / F.col("before"))

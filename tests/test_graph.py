@@ -100,6 +100,22 @@ def test_caller_rank(spark, small_dir):
     assert got.keys() == want.keys() and max(abs(got[v] / want[v] - 1) for v in want) < 1e-3
 
 
+def test_a_round_of_ranking_does_not_shuffle_the_links(spark, capsys):
+    shares = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.5), ("b", "a", 1.0)], "id string, dst string, share double")
+    nodes = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 0.0)], "id string, moved double")
+    dealt = graph._dealt_by_source(shares.checkpoint())
+    got = graph._passed_on(dealt, nodes.hint("merge"))
+    assert dict(as_set(got)) == {"a": 2.0, "b": 0.5, "c": 0.5}
+    dealt.count()
+    got.explain()
+    plan = capsys.readouterr().out
+    dealt.unpersist()
+    assert "InMemoryTableScan" in plan and "SortMergeJoin" in plan
+    # Between the stored links and the result, only what nodes pass on is shuffled.
+    above = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange" in line]
+    assert len(above) == 1
+
+
 def test_link_rank_of_no_links(spark):
     assert graph.link_rank(edges(spark, [])).count() == 0
 
