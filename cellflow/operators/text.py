Keep only searched words when looking for unanswered searches

Symptom: unanswered_searches cost more per line the more lines there were: for ten times the rows, shuffle grew as the power 2.27 of the input and CPU seconds as the power 1.23.
Evidence: With 1.03 million lines, two stages each split all lines into words and shuffled every distinct word of every file (81 MB each), though only the words of 300 searches were needed. Spark could not tell how few these are.
Fix: Store the words asked for, so that Spark drops all others while it reads the lines, and store the files that hold them instead of reading the lines again. Searches of one word are answered without comparing files.
Effect: at 1 GB of input CPU 650 -> 246 s, shuffle 2.64 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.49 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 253 -> 135 MB; at 6 GB of input CPU 4040 -> 1187 s, shuffle 12.01 -> 3.14 GB, spill 3.66 -> 0.00 GB, read 5.25 -> 3.49 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 839 -> 370 MB; with hot keys, at 1 GB of input CPU 584 -> 263 s, shuffle 2.63 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.49 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 253 -> 135 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cellflow.functions.text import tokens
 from cellflow.operators.ordering import top_k_per_group
+from cellflow.session import stored
 
 
 def token_rows(lines: DataFrame, keep_file: bool = False) -> DataFrame:
@@ -93,13 +94,19 @@ def tf_idf(lines: DataFrame) -> DataFrame:
 def unanswered(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The distinct values of ``text`` whose tokens no single file holds all of; texts without a token are left out.
 
-    A file that answers a text holds its rarest token, so only the files of that one are looked at.
+    Lines without a file answer nothing. A file that answers a text holds its rarest token, so only the files of that
+    one are looked at, and none if it is the only one.
+
+    Both the tokens asked for and the files that hold them are stored, as each is used several times. Spark then knows
+    how few tokens are asked for, and drops all others where it reads the lines.
     """
-    asked = texts.select("text").distinct().select("text", F.explode(F.array_distinct(tokens("text"))).alias("word"))
-    held = token_rows(lines, keep_file=True).distinct().join(asked.select("word").distinct(), "word", "left_semi")
+    asked = stored(texts.select("text").distinct().select("text", F.explode(F.array_distinct(tokens("text"))).alias("word")), "asked-words")
+    held = stored(token_rows(lines.where(F.col("file").isNotNull()), keep_file=True).distinct()
+                  .join(asked.select("word").distinct(), "word", "left_semi"), "held-words")
     spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     rarest = (asked.join(spread, "word", "left").groupBy("text")
-              .agg(F.min(F.struct(F.coalesce("files", F.lit(0)).alias("files"), "word")).alias("rarest"), F.count(F.lit(1)).alias("needed")))
+              .agg(F.min(F.struct(F.coalesce("files", F.lit(0)).alias("files"), "word")).alias("rarest"), F.count(F.lit(1)).alias("needed"))
+              .where("needed > 1 or rarest.files = 0"))
     near = rarest.select("text", "needed", F.col("rarest.word").alias("word")).join(held, "word").select("text", "needed", "file")
     answered = (near.join(asked, "text").join(held, ["word", "file"], "left_semi").groupBy("text", "file", "needed")
                 .agg(F.count(F.lit(1)).alias("found")).where("found = needed"))

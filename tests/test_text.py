@@ -69,3 +69,15 @@ def test_word_count_table_rerun_replaces(spark, scratch):
     t2 = text_jobs.load_word_counts(spark, lines, f"{scratch}/v1", f"{scratch}/v2", write_ts=2)
     assert {r["row_key"]: r["value"] for r in t1.collect()} == {r["row_key"]: r["value"] for r in t2.collect()}
     assert ("red", "content", "count", "3", 2) in as_set(t2)
+
+
+def test_unanswered_texts(spark, scratch):
+    rows = [("a", "red fox"), ("a", "Fox\tred"), ("b", "red hen"), ("b", None), (None, "hen owl"), ("c", ""), ("c", "fox")]
+    lines_df(spark, rows + rows).write.parquet(f"{scratch}/lines")
+    asked = ["red", "Red", "red  red", "fox red", "fox hen", "owl", "hen owl", "red cat", " ", "", None, "Fox fox red", "red", "fox hen"]
+    texts = spark.createDataFrame([(t,) for t in asked], "text string")
+    missing = text.unanswered(texts, spark.read.parquet(f"{scratch}/lines"))
+    # A line without a file answers nothing.
+    assert as_set(missing) == [("Red",), ("fox hen",), ("hen owl",), ("owl",), ("red cat",)]
+    # The lines are read once, for the words asked for, and not again for each later step.
+    assert not [file for file in missing.inputFiles() if f"{scratch}/lines" in file]
