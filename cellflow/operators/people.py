Put pairs of classmates together without shuffling or spilling them

Symptom: course_enrolments spilled to disk once courses were large, and one task took most of the time.
Evidence: With 630 thousand enrolments it made 51 million pairs of students. A single task made all pairs of the largest course, then all pairs were sorted, shuffled (372 MB) and sorted again. That spilled 1,005 MB, and the longest task ran for 78 s.
Fix: Students are dealt into groups and each two groups get a task, which makes and groups their pairs itself. Only lists of students are shuffled. The number of tasks follows the number of pairs, so each holds about 260 thousand, however large a course is.
Effect: at 1 GB of input CPU 570 -> 610 s, shuffle 1.10 -> 0.50 GB, spill 0.12 -> 0.00 GB, read 0.05 -> 0.04 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 97 -> 147 MB; at 6 GB of input CPU 2371 -> 2407 s, shuffle 6.41 -> 4.42 GB, spill 5.99 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 79 -> 6 s, peak JVM execution memory of a task 134 -> 319 MB.

@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellflow.operators.ordering import top_k_per_group
 
+#: Pairs of students that one task puts together, on average.
+TASK_PAIRS = 1 << 18
+
 
 def classmates(taken: DataFrame) -> DataFrame:
     """``(student_id, classmate_id, courses)`` for each two students of distinct ``(student_id, course_id)``
-    rows who share a course. Each pair is put together once and then listed from both sides."""
-    one = taken.select("course_id", F.col("student_id").alias("low"))
-    other = taken.select("course_id", F.col("student_id").alias("high"))
-    shared = (one.join(other, "course_id").where("low < high").groupBy("low", "high")
-              .agg(F.sort_array(F.collect_list("course_id")).alias("courses")))
-    sides = F.array(F.struct(F.col("low").alias("student_id"), F.col("high").alias("classmate_id")),
-                    F.struct(F.col("high").alias("student_id"), F.col("low").alias("classmate_id")))
+    rows who share a course. Each pair is put together once and then listed from both sides.
+
+    Students are dealt into groups, and each two groups have a task of their own, which gets the students of both for
+    each course. So pairs, whose number grows with the square of a course, are never shuffled, and the number of tasks
+    grows with them, so that no task has to hold many, however large a course is.
+    """
+    sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
+    n_pairs = (sizes.agg(F.sum(F.col("n") * (F.col("n") - 1))).first()[0] or 0) // 2
+    tasks = max(-(-n_pairs // TASK_PAIRS), taken.sparkSession.sparkContext.defaultParallelism)
+    n_groups = math.isqrt(2 * tasks)
+    # What the join makes of these lists grows with the pairs, so its partitions do as well.
+    groups = (taken.groupBy("course_id", F.pmod(F.xxhash64("student_id"), F.lit(n_groups)).alias("group"))
+              .agg(F.collect_list("student_id").alias("students")).repartition(n_groups, "course_id"))
+    first = groups.select("course_id", F.col("group").alias("a"), F.col("students").alias("ones"))
+    second = groups.select("course_id", F.col("group").alias("b"), F.col("students").alias("others"))
+    met = (first.join(second, "course_id").where("a <= b")
+           .selectExpr("int(b * (b + 1) div 2 + a) AS task", "a = b AS same_group", "course_id", "ones", "others")
+           .repartitionById(n_groups * (n_groups + 1) // 2, F.col("task")))
+    pairs = (met.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
+             .where("not same_group or one < other"))
+    shared = pairs.groupBy("task", "one", "other").agg(F.sort_array(F.collect_list("course_id")).alias("courses"))
+    sides = F.array(F.struct(F.col("one").alias("student_id"), F.col("other").alias("classmate_id")),
+                    F.struct(F.col("other").alias("student_id"), F.col("one").alias("classmate_id")))
     return shared.select(F.inline(sides), "courses")
 
 
